@@ -13,11 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans import questions, quality
 from skyledger.plans.normalize import Relational, normalize
-from skyledger.plans.warehouse import (
-    DEFAULT_LOAD_TS, Warehouse, agency_dim as _agency_dim, airports_dim as _airports_dim,
-    build_warehouse, flight_type_dim as _flight_type_dim, hotels_dim as _hotels_dim,
-    time_dim as _time_dim, time_dim_all_sources as _time_dim_all_sources,
-    users_dim as _users_dim)
+from skyledger.plans.warehouse import DEFAULT_LOAD_TS, Warehouse, build_warehouse
 from skyledger.session import materialize
 from skyledger.sources.raw import RawFeeds, read_raw
 

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import date_status, parse_mdy
 from skyledger.operators.keys import ascending, sequence_within, with_dense_key
-from skyledger.plans.normalize import Relational
-from skyledger.plans.warehouse import Warehouse
+from skyledger import schemas
+from skyledger.operators.lookup import bounded
+from skyledger.plans.normalize import RELATIONAL_CTES, Relational
+from skyledger.plans.warehouse import Warehouse, warehouse_sql
 
 LEG_CONTENT = ("travelCode", "userCode", "from", "to", "flightType", "price", "time",
                "distance", "agency", "date")
@@ -179,7 +181,7 @@ def unresolved_fact_rows(rel: Relational, wh: Warehouse) -> DataFrame:
 
     def reasons(rows: DataFrame, date_col: str, fact: str, hotel: bool) -> DataFrame:
         r = rows.join(owners, rows["travel_id"] == owners["__trip"], "left")
-        r = r.join(F.broadcast(days), r[date_col] == days["__day"], "left")
+        r = r.join(bounded(days), r[date_col] == days["__day"], "left")
         reason = F.when(~F.coalesce("__owner_ok", F.lit(False)), F.lit("unknown_owner"))
         if hotel:
             reason = reason.when(F.col("hotel_id").isNull(), F.lit("no_hotel"))
@@ -191,3 +193,104 @@ def unresolved_fact_rows(rel: Relational, wh: Warehouse) -> DataFrame:
     both = (reasons(rel.flights, "departure_date", "flights", False)
             .unionByName(reasons(rel.hotels_stays, "check_in", "stays", True)))
     return both.groupBy("fact", "reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# Reference formulations in DuckDB SQL over the raw feeds, used by tests.
+_LEG_CONTENT_SQL = ", ".join(f'"{c}"' for c in LEG_CONTENT)
+
+DATE_PARSE_AUDIT_SQL = "WITH " + RELATIONAL_CTES + """
+SELECT 'flight_legs' AS source, "date" AS raw_text, st AS status, d AS parsed, count(*) AS rows
+FROM fl_raw GROUP BY ALL
+UNION ALL
+SELECT 'hotel_stays', "date", st, d, count(*) FROM hs_raw GROUP BY ALL"""
+
+DATE_BOUNDS_SQL = "WITH " + RELATIONAL_CTES + """
+SELECT (SELECT min(d) FROM fl_raw) AS first_departure, (SELECT max(d) FROM fl_raw) AS last_departure,
+       (SELECT min(d) FROM hs_raw) AS first_check_in, (SELECT max(d) FROM hs_raw) AS last_check_in"""
+
+DENSE_SURROGATE_KEYS_SQL = """
+SELECT row_number() OVER (ORDER BY travelCode NULLS FIRST, received_at NULLS FIRST, "date" NULLS FIRST,
+         "from" NULLS FIRST, "to" NULLS FIRST, flightType NULLS FIRST, agency NULLS FIRST,
+         price NULLS FIRST, "time" NULLS FIRST, distance NULLS FIRST, userCode NULLS FIRST) AS leg_sk,
+       travelCode, userCode, "from", "to", flightType, price, "time", distance, agency, "date", received_at
+FROM flight_legs"""
+
+TRIP_OWNER_CONFLICTS_SQL = """
+WITH e AS (SELECT travelCode, userCode, 0 AS src FROM flight_legs WHERE userCode IS NOT NULL
+           UNION ALL SELECT travelCode, userCode, 1 FROM hotel_stays WHERE userCode IS NOT NULL)
+SELECT travelCode,
+       coalesce(list_sort(list(DISTINCT userCode) FILTER (WHERE src = 0)), []) AS flight_users,
+       coalesce(list_sort(list(DISTINCT userCode) FILTER (WHERE src = 1)), []) AS stay_users,
+       coalesce(min(userCode) FILTER (WHERE src = 0), min(userCode) FILTER (WHERE src = 1)) AS owner
+FROM e GROUP BY travelCode HAVING count(DISTINCT userCode) >= 2"""
+
+HOTEL_NAME_CONFLICTS_SQL = """
+SELECT name, list_sort(list(DISTINCT place)) AS places, count(*) AS stays
+FROM hotel_stays WHERE name IS NOT NULL AND place IS NOT NULL
+GROUP BY name HAVING count(DISTINCT place) >= 2"""
+
+STAY_TOTAL_MISMATCH_SQL = """
+SELECT travelCode, name, place, days, CAST(total AS DECIMAL(12,2)) AS total,
+       CAST(CAST(price AS DECIMAL(12,2)) * days AS DECIMAL(22,2)) AS expected_total, received_at
+FROM hotel_stays
+WHERE price IS NOT NULL AND days IS NOT NULL AND total IS NOT NULL
+  AND CAST(total AS DECIMAL(12,2)) <> CAST(price AS DECIMAL(12,2)) * days"""
+
+DUPLICATE_FLIGHT_LEGS_SQL = f"""
+SELECT {_LEG_CONTENT_SQL}, count(*) AS copies, min(received_at) AS first_received,
+       max(received_at) AS last_received
+FROM flight_legs GROUP BY ALL HAVING count(*) >= 2"""
+
+DEDUPE_REDELIVERED_LEGS_SQL = f"""
+SELECT {_LEG_CONTENT_SQL}, min(received_at) AS received_at FROM flight_legs GROUP BY ALL"""
+
+
+def _profile_sql(table: str, columns: list[str]) -> str:
+    repeated = f"(SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}))"
+    return "\nUNION ALL\n".join(
+        f"""SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS rows,
+       count(*) - count("{c}") AS nulls, count(DISTINCT "{c}") AS distinct_values,
+       {repeated} AS repeated_rows FROM {table}""" for c in columns)
+
+
+RAW_PROFILE_SQL = "\nUNION ALL\n".join(
+    _profile_sql(t, [f.name for f in s.fields]) for t, s in schemas.RAW.items())
+
+LATE_ARRIVALS_SQL = "WITH " + RELATIONAL_CTES + """
+SELECT source, delay_days, count(*) AS rows FROM (
+  SELECT 'flight_legs' AS source, CAST(CAST(received_at AS DATE) - d AS INTEGER) AS delay_days FROM fl_raw WHERE d IS NOT NULL
+  UNION ALL
+  SELECT 'hotel_stays', CAST(CAST(received_at AS DATE) - d AS INTEGER) FROM hs_raw WHERE d IS NOT NULL)
+WHERE delay_days >= 1 GROUP BY ALL"""
+
+FARE_ANOMALIES_SQL = "WITH " + RELATIONAL_CTES + """,
+m AS (SELECT origin, destination, flight_type, agency,
+             CAST(median(CAST(price AS DOUBLE)) AS DECIMAL(13,3)) AS med
+      FROM flights WHERE price IS NOT NULL GROUP BY ALL)
+SELECT f.id, f.origin, f.destination, f.flight_type, f.agency, f.price, m.med AS median_price
+FROM flights f JOIN m ON f.origin IS NOT DISTINCT FROM m.origin
+  AND f.destination IS NOT DISTINCT FROM m.destination
+  AND f.flight_type IS NOT DISTINCT FROM m.flight_type AND f.agency IS NOT DISTINCT FROM m.agency
+WHERE f.price IS NOT NULL AND (f.price > 2 * m.med OR f.price < m.med / 2)"""
+
+TRIP_EVENT_TIMELINE_SQL = "WITH " + RELATIONAL_CTES + """,
+e AS (SELECT travel_id, 'flight' AS event_type, departure_date AS event_date, 0 AS k FROM flights
+      WHERE departure_date IS NOT NULL
+      UNION ALL SELECT travel_id, 'stay', check_in, 1 FROM hotels_stays WHERE check_in IS NOT NULL)
+SELECT travel_id, CAST(row_number() OVER (PARTITION BY travel_id ORDER BY event_date, k) AS INTEGER) AS seq,
+       event_type, event_date FROM e"""
+
+UNRESOLVED_FACT_ROWS_SQL = warehouse_sql("""
+, r AS (
+  SELECT 'flights' AS fact,
+         CASE WHEN u.id IS NULL THEN 'unknown_owner' WHEN f.departure_date IS NULL THEN 'no_date'
+              WHEN c.Full_date IS NULL THEN 'outside_calendar' END AS reason
+  FROM flights f LEFT JOIN travels t ON f.travel_id = t.id LEFT JOIN users_dim u ON t.user_id = u.id
+  LEFT JOIN time_dim c ON f.departure_date = c.Full_date
+  UNION ALL
+  SELECT 'stays',
+         CASE WHEN u.id IS NULL THEN 'unknown_owner' WHEN s.hotel_id IS NULL THEN 'no_hotel'
+              WHEN s.check_in IS NULL THEN 'no_date' WHEN c.Full_date IS NULL THEN 'outside_calendar' END
+  FROM hotels_stays s LEFT JOIN travels t ON s.travel_id = t.id LEFT JOIN users_dim u ON t.user_id = u.id
+  LEFT JOIN time_dim c ON s.check_in = c.Full_date)
+SELECT fact, reason, count(*) AS rows FROM r WHERE reason IS NOT NULL GROUP BY ALL""")

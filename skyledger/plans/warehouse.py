@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import calendar_columns, date_key
 from skyledger.operators.keys import ascending, with_dense_key
 from skyledger.operators.lookup import bounded, lookup
-from skyledger.plans.normalize import Relational
+from skyledger.plans.normalize import RELATIONAL_CTES, Relational
 from skyledger.session import materialize
 
 DEFAULT_LOAD_TS = "2024-11-01 00:00:00"
@@ -323,6 +323,17 @@ WAREHOUSE_ALL_SOURCES_CTES = (_WAREHOUSE_TEMPLATE.replace("@CALENDAR_DAYS@", _AL
 
 def warehouse_sql(select: str, all_sources: bool = False) -> str:
     """A full reference query: relational and warehouse CTEs, then ``select``."""
-    from skyledger.plans.normalize import RELATIONAL_CTES
     ctes = WAREHOUSE_ALL_SOURCES_CTES if all_sources else WAREHOUSE_CTES
     return "WITH " + RELATIONAL_CTES + "," + ctes + select
+
+TIME_DIM_SQL = warehouse_sql(" SELECT * FROM time_dim")
+TIME_DIM_ALL_SOURCES_SQL = warehouse_sql(" SELECT * FROM time_dim", all_sources=True)
+HOTELS_DIM_SQL = warehouse_sql(" SELECT * FROM hotels_dim")
+USERS_DIM_SQL = warehouse_sql(" SELECT * FROM users_dim")
+AIRPORTS_DIM_SQL = warehouse_sql(" SELECT * FROM airports_dim")
+FLIGHT_TYPE_DIM_SQL = warehouse_sql(" SELECT * FROM flight_type_dim")
+AGENCY_DIM_SQL = warehouse_sql(" SELECT * FROM agency_dim")
+STAYS_FACTS_SQL = warehouse_sql(" SELECT * FROM stays_facts")
+FLIGHTS_FACTS_SQL = warehouse_sql(" SELECT * FROM flights_facts")
+TRAVELS_SNAP_SQL = warehouse_sql(" SELECT * FROM travels_snap")
+TRAVELS_SNAP_WITH_FLIGHTLESS_SQL = warehouse_sql(" SELECT * FROM travels_snap", all_sources=True)
