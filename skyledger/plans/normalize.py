@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import is_malformed, parse_mdy
 from skyledger.operators.keys import ascending, with_dense_key
+from skyledger.session import run_concurrently
 from skyledger.sources.raw import RawFeeds
 
 MALFORMED_DATE = "malformed_date"
@@ -118,14 +119,21 @@ class Relational:
 
 
 def normalize(raw: RawFeeds) -> Relational:
-    """Build the relational layer from the raw feeds (lazily, apart from id numbering)."""
-    hotels = norm_hotels(raw.hotel_stays)
+    """Build the relational layer from the raw feeds.
+
+    Id numbering writes its sorted rows once, so the numbered tables are built
+    as concurrent jobs; USERS, TRAVELS and QUARANTINE stay lazy.
+    """
+    built = run_concurrently({
+        "hotels": lambda: norm_hotels(raw.hotel_stays),
+        "flights": lambda: norm_flights(raw.flight_legs),
+    })
     return Relational(
         users=norm_users(raw.travellers),
-        hotels=hotels,
+        hotels=built["hotels"],
         travels=norm_travels(raw.flight_legs, raw.hotel_stays),
-        flights=norm_flights(raw.flight_legs),
-        hotels_stays=norm_stays(raw.hotel_stays, hotels),
+        flights=built["flights"],
+        hotels_stays=norm_stays(raw.hotel_stays, built["hotels"]),
         quarantine=quarantine(raw.flight_legs, raw.hotel_stays),
     )
 

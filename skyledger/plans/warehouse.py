@@ -24,7 +24,7 @@ from skyledger.functions.dates import calendar_columns, date_key
 from skyledger.operators.keys import ascending, with_dense_key
 from skyledger.operators.lookup import bounded, lookup
 from skyledger.plans.normalize import RELATIONAL_CTES, Relational
-from skyledger.session import materialize
+from skyledger.session import materialize, run_concurrently
 
 DEFAULT_LOAD_TS = "2024-11-01 00:00:00"
 
@@ -203,21 +203,31 @@ class Warehouse:
 def build_warehouse(rel: Relational, load_ts=None, calendar_bounds: str = "flights",
                     keep_flightless: bool = False) -> Warehouse:
     """Build all nine warehouse tables from the relational layer with one load time."""
-    if calendar_bounds == "flights":
-        cal = time_dim(rel.flights, load_ts)
-    elif calendar_bounds == "all":
-        cal = time_dim_all_sources(rel.flights, rel.hotels_stays, load_ts)
-    else:
+    if calendar_bounds not in ("flights", "all"):
         raise ValueError("calendar_bounds must be 'flights' or 'all'")
-    cal = materialize(cal, "time-dim")
+
+    def calendar_of() -> DataFrame:
+        if calendar_bounds == "flights":
+            return time_dim(rel.flights, load_ts)
+        return time_dim_all_sources(rel.flights, rel.hotels_stays, load_ts)
+
+    dims = run_concurrently({
+        "cal": lambda: materialize(calendar_of(), "time-dim"),
+        "users": lambda: users_dim(rel.users, load_ts),
+        "airports": lambda: airports_dim(rel.flights, load_ts),
+        "types": lambda: flight_type_dim(rel.flights, load_ts),
+        "agencies": lambda: agency_dim(rel.flights, load_ts),
+    })
+    cal, users = dims["cal"], dims["users"]
+    airports, types, agencies = dims["airports"], dims["types"], dims["agencies"]
     hotels = hotels_dim(rel.hotels, load_ts)
-    users = users_dim(rel.users, load_ts)
-    airports = airports_dim(rel.flights, load_ts)
-    types = flight_type_dim(rel.flights, load_ts)
-    agencies = agency_dim(rel.flights, load_ts)
     bridge = materialize(owner_bridge(rel.travels, users), "owner-bridge")
-    sf = stays_facts(rel.hotels_stays, bridge, hotels, cal, load_ts)
-    ff = flights_facts(rel.flights, bridge, airports, types, agencies, cal, load_ts)
+    facts = run_concurrently({
+        "stays": lambda: stays_facts(rel.hotels_stays, bridge, hotels, cal, load_ts),
+        "flights": lambda: flights_facts(rel.flights, bridge, airports, types, agencies, cal,
+                                         load_ts),
+    })
+    sf, ff = facts["stays"], facts["flights"]
     snap = materialize(travels_snap(ff, sf, load_ts, keep_flightless), "travels-snap")
     return Warehouse(cal, hotels, users, airports, types, agencies, sf, ff, snap)
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import itertools
+from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
 import os
 import tempfile
 import uuid
@@ -85,3 +87,10 @@ def local_fs_path(path: str) -> str:
 def path_exists(path: str) -> bool:
     """Whether a local path exists; remote paths are probed through Spark reads."""
     return os.path.exists(local_fs_path(path))
+
+
+def run_concurrently(tasks: dict[str, Callable[[], DataFrame]], workers: int = 4) -> dict[str, DataFrame]:
+    """Run independent table builds as concurrent Spark jobs; errors propagate."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}

@@ -31,10 +31,20 @@ def check_columns(found: StructType, declared: StructType, table: str) -> None:
 
 
 def read_feed(spark: SparkSession, path: str, declared: StructType, table: str) -> DataFrame:
-    """Read one Parquet feed, check it against ``declared`` and project it in order."""
+    """Read one Parquet feed, check it against ``declared`` and project it in order.
+
+    A feed stored as a few large row groups scans in fewer tasks than the
+    cluster has cores; such a scan is spread round-robin over the default
+    parallelism once, so the parsing that follows runs on every core. A feed
+    made of many files or row groups already scans in parallel and is left as is.
+    """
     df = spark.read.parquet(path)
     check_columns(df.schema, declared, table)
-    return df.select(*[df[f.name] for f in declared.fields])
+    df = df.select(*[df[f.name] for f in declared.fields])
+    parallelism = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        df = df.repartition(parallelism)
+    return df
 
 
 @dataclass(frozen=True)
