@@ -197,3 +197,57 @@ def trip_event_timeline(spark, source_dir):
 
 def unresolved_fact_rows(spark, source_dir):
     return quality.unresolved_fact_rows(relational(spark, source_dir), warehouse(spark, source_dir))
+
+
+# Whole-layer builds into a fresh folder under the shared checkpoint folder.
+
+def _target(spark, name):
+    from skyledger.session import scratch_path
+    return scratch_path(spark, name)
+
+
+def raw_to_relational(spark, source_dir):
+    from skyledger.plans import builds
+    return builds.raw_to_relational(spark, source_dir, _target(spark, "raw-to-relational"))
+
+
+def relational_to_warehouse(spark, source_dir, load_ts=DEFAULT_LOAD_TS):
+    from skyledger.plans import builds
+    return builds.relational_to_warehouse(spark, source_dir, _target(spark, "to-warehouse"), load_ts)
+
+
+def end_to_end_build(spark, source_dir, load_ts=DEFAULT_LOAD_TS):
+    from skyledger.plans import builds
+    return builds.end_to_end_build(spark, source_dir, _target(spark, "end-to-end"), load_ts)
+
+
+def rerun_idempotent(spark, source_dir, load_ts=DEFAULT_LOAD_TS):
+    from skyledger.plans import builds
+    return builds.rerun_idempotent(spark, source_dir, _target(spark, "rerun"), load_ts)
+
+
+def incremental_refresh(spark, source_dir, cutoff=None, load_ts=DEFAULT_LOAD_TS):
+    from skyledger.plans import incremental
+    return incremental.incremental_refresh(spark, source_dir, _target(spark, "incremental"),
+                                           cutoff or incremental.DEFAULT_CUTOFF, load_ts)
+
+
+def append_batch_with_ids(spark, source_dir, cutoff=None):
+    from skyledger.plans import incremental
+    return incremental.append_batch_with_ids(spark, source_dir, _target(spark, "append"),
+                                             cutoff or incremental.DEFAULT_CUTOFF)
+
+
+def csv_round_trip_scan(spark, source_dir):
+    from skyledger.plans import roundtrip
+    return roundtrip.csv_round_trip(spark, source_dir, _target(spark, "csv"))
+
+
+def standin_most_visited_city(spark, source_dir):
+    from skyledger.plans import standin
+    return standin.run(spark, source_dir)
+
+
+def restart_after_stop(spark, source_dir, load_ts=DEFAULT_LOAD_TS):
+    from skyledger.plans import builds
+    return builds.restart_after_stop(spark, source_dir, _target(spark, "restart"), load_ts)
