@@ -251,3 +251,40 @@ def standin_most_visited_city(spark, source_dir):
 def restart_after_stop(spark, source_dir, load_ts=DEFAULT_LOAD_TS):
     from skyledger.plans import builds
     return builds.restart_after_stop(spark, source_dir, _target(spark, "restart"), load_ts)
+
+
+# Approximate aggregates, the route network and models.
+
+def approx_distinct_travellers_per_destination(spark, source_dir):
+    from skyledger.plans import approximate
+    return approximate.approx_distinct_travellers_per_destination(warehouse(spark, source_dir))
+
+
+def approx_fare_quantiles_by_route(spark, source_dir):
+    from skyledger.plans import approximate
+    return approximate.approx_fare_quantiles_by_route(relational(spark, source_dir).flights)
+
+
+def approx_top_routes(spark, source_dir):
+    from skyledger.plans import approximate
+    return approximate.approx_top_routes(relational(spark, source_dir).flights)
+
+
+def route_network_components(spark, source_dir):
+    from skyledger.plans import network
+    return network.route_network_components(relational(spark, source_dir).flights)
+
+
+def reachable_airports(spark, source_dir, start=None):
+    from skyledger.plans import network
+    return network.reachable_airports(relational(spark, source_dir).flights, start or network.HUB)
+
+
+def fare_model(spark, source_dir):
+    from skyledger.plans import models
+    return models.fare_model(relational(spark, source_dir).flights)
+
+
+def traveller_segments(spark, source_dir):
+    from skyledger.plans import models
+    return models.traveller_segments(warehouse(spark, source_dir))
