@@ -55,9 +55,24 @@ class Build:
 
     def __post_init__(self):
         self._done = self.store.latest(self.build) if self.resume else {}
+        # Tables this very run wrote before it was stopped (a replayed stream epoch).
+        self._in_run = self.store.written_in(self.build, self.run)
+
+    def written_in_run(self) -> set[str]:
+        return set(self._in_run)
+
+    def append(self, layer: str, name: str, make: Callable[[], DataFrame]) -> int:
+        """Append ``make()`` to ``name`` once per run; a replayed run skips it."""
+        if name in self._in_run:
+            return 0
+        rows = self.store.append(make(), self.build, self.run, layer, name)
+        self.report.append((layer, name, rows))
+        return rows
 
     def table(self, layer: str, name: str, make: Callable[[], DataFrame]) -> DataFrame:
         """Publish ``make()`` as ``name`` unless a resumed build already has it; read it back."""
+        if name in self._in_run:
+            return self.store.read(self.build, name)
         if name in self._done:
             rows, path = self._done[name].rows, self._done[name].path
         else:

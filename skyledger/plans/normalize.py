@@ -93,13 +93,17 @@ def norm_stays(hotel_stays: DataFrame, hotels: DataFrame) -> DataFrame:
         "id", "hotel_id", "travel_id", "check_in", "days_", "price", "total")
 
 
+def malformed_rows(df: DataFrame, source: str) -> DataFrame:
+    """Rows of one feed whose date text is malformed, in quarantine shape."""
+    return df.where(is_malformed("date")).select(
+        F.lit(source).alias("source"), "travelCode", "userCode", "date", "received_at",
+        F.lit(MALFORMED_DATE).alias("reason"))
+
+
 def quarantine(flight_legs: DataFrame, hotel_stays: DataFrame) -> DataFrame:
     """Service rows whose date text is malformed, with their raw values and a reason."""
-    def bad(df: DataFrame, source: str) -> DataFrame:
-        return df.where(is_malformed("date")).select(
-            F.lit(source).alias("source"), "travelCode", "userCode", "date", "received_at",
-            F.lit(MALFORMED_DATE).alias("reason"))
-    return bad(flight_legs, "flight_legs").unionByName(bad(hotel_stays, "hotel_stays"))
+    return (malformed_rows(flight_legs, "flight_legs")
+            .unionByName(malformed_rows(hotel_stays, "hotel_stays")))
 
 
 @dataclass(frozen=True)
