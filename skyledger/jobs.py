@@ -288,3 +288,7 @@ def fare_model(spark, source_dir):
 def traveller_segments(spark, source_dir):
     from skyledger.plans import models
     return models.traveller_segments(warehouse(spark, source_dir))
+
+
+def booking_lead_time(spark, source_dir):
+    return quality.booking_lead_time(raw(spark, source_dir).flight_legs)

@@ -240,7 +240,7 @@ def restart_after_stop(spark: SparkSession, source_dir: str, target_dir: str,
     return published_tables(spark, target_dir, source_dir, load_ts)
 
 
-# Reference row counts in DuckDB SQL, used by tests.
+# Independent row counts in DuckDB SQL, used by tests.
 RAW_TO_RELATIONAL_SQL = "WITH " + RELATIONAL_CTES + """
 SELECT 'USERS' AS table_name, count(*) AS rows FROM users
 UNION ALL SELECT 'HOTELS', count(*) FROM hotels

@@ -34,7 +34,7 @@ def reachable_airports(flights: DataFrame, start: str = HUB) -> DataFrame:
     return hops.select(F.col("node").alias("airport"), F.col("hops").cast("int").alias("legs"))
 
 
-# Reference formulations in DuckDB SQL (recursive closures), used by tests.
+# Independent formulations in DuckDB SQL (recursive closures), used by tests.
 _GRAPH_CTES = """,
 nodes AS (SELECT DISTINCT node FROM (SELECT origin AS node FROM flights UNION ALL
                                      SELECT destination FROM flights) WHERE node IS NOT NULL),

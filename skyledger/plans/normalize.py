@@ -142,7 +142,7 @@ def normalize(raw: RawFeeds) -> Relational:
     )
 
 
-# Reference formulation in DuckDB SQL over the raw feeds registered as views
+# Independent formulation in DuckDB SQL over the raw feeds registered as views
 # ``travellers``, ``flight_legs`` and ``hotel_stays``: common table expressions
 # for the relational layer, used by tests to check the DataFrame jobs.
 RELATIONAL_CTES = r"""

@@ -195,7 +195,7 @@ def unresolved_fact_rows(rel: Relational, wh: Warehouse) -> DataFrame:
     return both.groupBy("fact", "reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
-# Reference formulations in DuckDB SQL over the raw feeds, used by tests.
+# Independent formulations in DuckDB SQL over the raw feeds, used by tests.
 _LEG_CONTENT_SQL = ", ".join(f'"{c}"' for c in LEG_CONTENT)
 
 DATE_PARSE_AUDIT_SQL = "WITH " + RELATIONAL_CTES + """
@@ -294,3 +294,25 @@ UNRESOLVED_FACT_ROWS_SQL = warehouse_sql("""
   FROM hotels_stays s LEFT JOIN travels t ON s.travel_id = t.id LEFT JOIN users_dim u ON t.user_id = u.id
   LEFT JOIN time_dim c ON s.check_in = c.Full_date)
 SELECT fact, reason, count(*) AS rows FROM r WHERE reason IS NOT NULL GROUP BY ALL""")
+
+
+def booking_lead_time(flight_legs: DataFrame, band_days: int = 30) -> DataFrame:
+    """Legs and average fare per flight type and booking lead time band.
+
+    Lead time is the departure date minus the day the leg landed, in days;
+    negative lead times are legs that landed after departure. Bands are
+    ``band_days`` wide, labelled by their lower bound.
+    """
+    d = parse_mdy("date")
+    rows = flight_legs.where(d.isNotNull()).select(
+        "flightType", "price",
+        F.datediff(d, F.to_date("received_at")).alias("lead"))
+    band = (F.floor(F.col("lead") / band_days) * band_days).cast("int")
+    return rows.groupBy(F.col("flightType").alias("flight_type"), band.alias("lead_days_from")).agg(
+        F.count(F.lit(1)).alias("legs"), F.avg("price").alias("avg_price"))
+
+
+BOOKING_LEAD_TIME_SQL = "WITH " + RELATIONAL_CTES + """
+SELECT flightType AS flight_type, CAST(floor((d - CAST(received_at AS DATE)) / 30) * 30 AS INTEGER) AS lead_days_from,
+       count(*) AS legs, avg(price) AS avg_price
+FROM fl_raw WHERE d IS NOT NULL GROUP BY 1, 2"""

@@ -302,7 +302,7 @@ def trip_length_distribution(wh: Warehouse) -> DataFrame:
     return wh.travels_snap.groupBy(span.alias("span_days")).agg(F.count(F.lit(1)).alias("trips"))
 
 
-# Reference formulations in DuckDB SQL over the raw feeds, used by tests.
+# Independent formulations in DuckDB SQL over the raw feeds, used by tests.
 
 TOP_CLIENT_SQL = warehouse_sql("""
 , fs AS (SELECT u.company, sum(f.price) AS s FROM flights_facts f JOIN users_dim u USING (Users_SK) GROUP BY u.company),

@@ -42,7 +42,7 @@ def run(spark: SparkSession, source_dir: str) -> DataFrame:
                                      t["nation"])
 
 
-# Reference formulation in DuckDB SQL over the shared tables, used by tests.
+# Independent formulation in DuckDB SQL over the shared tables, used by tests.
 STANDIN_MOST_VISITED_CITY_SQL = """
 WITH f AS (
   SELECT sn.n_name AS city FROM lineitem l

@@ -232,7 +232,7 @@ def build_warehouse(rel: Relational, load_ts=None, calendar_bounds: str = "fligh
     return Warehouse(cal, hotels, users, airports, types, agencies, sf, ff, snap)
 
 
-# Reference formulation in DuckDB SQL: the warehouse as common table
+# Independent formulation in DuckDB SQL: the warehouse as common table
 # expressions after the relational ones. The snapshot is written as separate
 # per-fact aggregates joined on the trip, independent of the fused DataFrame form.
 _WAREHOUSE_TEMPLATE = r"""
@@ -332,7 +332,7 @@ WAREHOUSE_ALL_SOURCES_CTES = (_WAREHOUSE_TEMPLATE.replace("@CALENDAR_DAYS@", _AL
 
 
 def warehouse_sql(select: str, all_sources: bool = False) -> str:
-    """A full reference query: relational and warehouse CTEs, then ``select``."""
+    """A full checking query: relational and warehouse CTEs, then ``select``."""
     ctes = WAREHOUSE_ALL_SOURCES_CTES if all_sources else WAREHOUSE_CTES
     return "WITH " + RELATIONAL_CTES + "," + ctes + select
 

@@ -1 +1 @@
-"""Helpers for checking jobs: run reference SQL in DuckDB and compare result sets."""
+"""Helpers for checking jobs: run independent SQL in DuckDB and compare result sets."""
