@@ -9,12 +9,12 @@ reuses one build instead of repeating it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from skyledger.plans import questions, quality
 from skyledger.plans.normalize import Relational, normalize
 from skyledger.plans.warehouse import DEFAULT_LOAD_TS, Warehouse, build_warehouse
-from skyledger.session import materialize
+from skyledger.session import materialize, run_concurrently
 from skyledger.sources.raw import RawFeeds, read_raw
 
 _RELATIONAL: dict[tuple, Relational] = {}
@@ -36,10 +36,13 @@ def relational(spark: SparkSession, source_dir: str) -> Relational:
     key = (spark.sparkContext.applicationId, source_dir)
     if key not in _RELATIONAL:
         rel = normalize(raw(spark, source_dir))
+        built = run_concurrently({
+            "users": lambda: materialize(rel.users, "users"),
+            "travels": lambda: materialize(rel.travels, "travels"),
+        })
         rel = Relational(
-            users=materialize(rel.users, "users"), hotels=rel.hotels,
-            travels=materialize(rel.travels, "travels"), flights=rel.flights,
-            hotels_stays=rel.hotels_stays, quarantine=rel.quarantine)
+            users=built["users"], hotels=rel.hotels, travels=built["travels"],
+            flights=rel.flights, hotels_stays=rel.hotels_stays, quarantine=rel.quarantine)
         _RELATIONAL[key] = rel
     return _RELATIONAL[key]
 

@@ -128,16 +128,21 @@ def normalize(raw: RawFeeds) -> Relational:
     Id numbering writes its sorted rows once, so the numbered tables are built
     as concurrent jobs; USERS, TRAVELS and QUARANTINE stay lazy.
     """
+    def hotels_and_stays() -> tuple[DataFrame, DataFrame]:
+        hotels = norm_hotels(raw.hotel_stays)
+        return hotels, norm_stays(raw.hotel_stays, hotels)
+
     built = run_concurrently({
-        "hotels": lambda: norm_hotels(raw.hotel_stays),
+        "hotels_and_stays": hotels_and_stays,
         "flights": lambda: norm_flights(raw.flight_legs),
     })
+    hotels, stays = built["hotels_and_stays"]
     return Relational(
         users=norm_users(raw.travellers),
-        hotels=built["hotels"],
+        hotels=hotels,
         travels=norm_travels(raw.flight_legs, raw.hotel_stays),
         flights=built["flights"],
-        hotels_stays=norm_stays(raw.hotel_stays, built["hotels"]),
+        hotels_stays=stays,
         quarantine=quarantine(raw.flight_legs, raw.hotel_stays),
     )
 

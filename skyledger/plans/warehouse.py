@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import calendar_columns, date_key
+from skyledger.functions.dates import calendar_columns
 from skyledger.operators.keys import ascending, with_dense_key
 from skyledger.operators.lookup import bounded, lookup
 from skyledger.plans.normalize import RELATIONAL_CTES, Relational

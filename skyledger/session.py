@@ -89,7 +89,7 @@ def path_exists(path: str) -> bool:
     return os.path.exists(local_fs_path(path))
 
 
-def run_concurrently(tasks: dict[str, Callable[[], DataFrame]], workers: int = 4) -> dict[str, DataFrame]:
+def run_concurrently(tasks: dict[str, Callable[[], object]], workers: int = 4) -> dict[str, object]:
     """Run independent table builds as concurrent Spark jobs; errors propagate."""
     with ThreadPoolExecutor(max_workers=workers) as pool:
         futures = {name: pool.submit(task) for name, task in tasks.items()}
