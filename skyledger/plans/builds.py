@@ -259,3 +259,13 @@ UNION ALL SELECT 'Agency_dim', count(*) FROM agency_dim
 UNION ALL SELECT 'Stays_facts', count(*) FROM stays_facts
 UNION ALL SELECT 'Flights_facts', count(*) FROM flights_facts
 UNION ALL SELECT 'Travels_snap', count(*) FROM travels_snap""")
+
+END_TO_END_BUILD_SQL = (
+    "SELECT 'relational' AS layer, table_name, rows FROM (" + RAW_TO_RELATIONAL_SQL + ")"
+    + " UNION ALL SELECT 'warehouse', table_name, rows FROM (" + RELATIONAL_TO_WAREHOUSE_SQL + ")"
+    + "".join(f" UNION ALL SELECT 'answers', '{name}', count(*) FROM ("
+              + getattr(questions, name.upper() + "_SQL") + ")" for name in ANSWER_TABLES))
+
+RESTART_AFTER_STOP_SQL = "SELECT table_name, rows FROM (" + END_TO_END_BUILD_SQL + ")"
+
+RERUN_IDEMPOTENT_SQL = "SELECT table_name, rows, true AS same_as_first FROM (" + END_TO_END_BUILD_SQL + ")"

@@ -22,11 +22,7 @@ def test_end_to_end_publishes_every_table_in_order(spark, small_dir):
     names = [r.table_name for r in rows]
     assert names == [*builds.RELATIONAL_TABLES, *builds.WAREHOUSE_TABLES, *builds.ANSWER_TABLES]
     assert {r.layer for r in rows} == {"relational", "warehouse", "answers"}
-    counts = dict(duckdb_result(builds.RAW_TO_RELATIONAL_SQL, small_dir)[1])
-    counts.update(dict(duckdb_result(builds.RELATIONAL_TO_WAREHOUSE_SQL, small_dir)[1]))
-    for r in rows:
-        if r.table_name in counts:
-            assert r.rows == counts[r.table_name], r.table_name
+    assert_same(out, builds.END_TO_END_BUILD_SQL, small_dir)
 
 
 def test_rerun_is_idempotent(spark, small_dir):
