@@ -1,4 +1,4 @@
-"""Every job against its reference SQL, on the smallest data set and on the odd copy."""
+"""Every job against its independent DuckDB SQL, on the smallest data set and on the odd copy."""
 
 import pytest
 
@@ -33,6 +33,6 @@ for _mod in (questions, quality):
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_job_matches_reference_sql(spark, small_dir, odd_dir, which, name):
+def test_job_matches_independent_sql(spark, small_dir, odd_dir, which, name):
     source = small_dir if which == "small" else odd_dir
     assert_same(getattr(jobs, name)(spark, source), CASES[name], source)
