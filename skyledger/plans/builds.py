@@ -11,6 +11,7 @@ publishes new versions that replace the old ones.
 from __future__ import annotations
 
 import hashlib
+import threading
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -24,7 +25,7 @@ from skyledger.plans.normalize import (
 from skyledger.plans.warehouse import (
     DEFAULT_LOAD_TS, Warehouse, agency_dim, airports_dim, flight_type_dim, flights_facts,
     hotels_dim, owner_bridge, stays_facts, time_dim, travels_snap, users_dim, warehouse_sql)
-from skyledger.session import materialize
+from skyledger.session import materialize, run_concurrently
 from skyledger.sources.raw import RawFeeds, read_raw
 from skyledger.sources.store import TableStore
 
@@ -82,6 +83,18 @@ class Build:
         self.report.append((layer, name, rows))
         return self.store.spark.read.parquet(path)
 
+    def wave(self, layer: str, makers: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        """Publish tables that do not depend on each other as concurrent jobs.
+
+        The report keeps the given order whatever order the writes finish in.
+        """
+        start = len(self.report)
+        out = run_concurrently({name: (lambda n=name, m=make: self.table(layer, n, m))
+                                for name, make in makers.items()})
+        done = {row[1]: row for row in self.report[start:]}
+        self.report[start:] = [done[name] for name in makers if name in done]
+        return out
+
     def summary(self, spark: SparkSession, with_layer: bool = True) -> DataFrame:
         rows = self.report if with_layer else [(t, n) for _, t, n in self.report]
         schema = ("layer string, table_name string, rows bigint" if with_layer
@@ -91,13 +104,18 @@ class Build:
 
 def relational_phase(raw: RawFeeds, b: Build) -> Relational:
     """Publish the relational layer built from checked raw feeds, parents first."""
-    users = b.table("relational", "USERS", lambda: norm_users(raw.travellers))
-    hotels = b.table("relational", "HOTELS", lambda: norm_hotels(raw.hotel_stays))
-    travels = b.table("relational", "TRAVELS", lambda: norm_travels(raw.flight_legs, raw.hotel_stays))
-    flights = b.table("relational", "FLIGHTS", lambda: norm_flights(raw.flight_legs))
-    stays = b.table("relational", "HOTELS_STAYS", lambda: norm_stays(raw.hotel_stays, hotels))
-    bad = b.table("relational", "QUARANTINE", lambda: quarantine(raw.flight_legs, raw.hotel_stays))
-    return Relational(users, hotels, travels, flights, stays, bad)
+    parents = b.wave("relational", {
+        "USERS": lambda: norm_users(raw.travellers),
+        "HOTELS": lambda: norm_hotels(raw.hotel_stays),
+        "TRAVELS": lambda: norm_travels(raw.flight_legs, raw.hotel_stays),
+    })
+    children = b.wave("relational", {
+        "FLIGHTS": lambda: norm_flights(raw.flight_legs),
+        "HOTELS_STAYS": lambda: norm_stays(raw.hotel_stays, parents["HOTELS"]),
+        "QUARANTINE": lambda: quarantine(raw.flight_legs, raw.hotel_stays),
+    })
+    return Relational(parents["USERS"], parents["HOTELS"], parents["TRAVELS"], children["FLIGHTS"],
+                      children["HOTELS_STAYS"], children["QUARANTINE"])
 
 
 def check_fact_keys(wh: Warehouse) -> None:
@@ -125,23 +143,31 @@ def check_fact_keys(wh: Warehouse) -> None:
 
 def warehouse_phase(rel: Relational, b: Build, load_ts: str = DEFAULT_LOAD_TS) -> Warehouse:
     """Publish the six dimensions, both facts and the snapshot, all with one load time."""
-    cal = b.table("warehouse", "Time_dim", lambda: time_dim(rel.flights, load_ts))
-    hotels = b.table("warehouse", "Hotels_dim", lambda: hotels_dim(rel.hotels, load_ts))
-    users = b.table("warehouse", "Users_dim", lambda: users_dim(rel.users, load_ts))
-    airports = b.table("warehouse", "Airports_dim", lambda: airports_dim(rel.flights, load_ts))
-    types = b.table("warehouse", "Flight_type_dim", lambda: flight_type_dim(rel.flights, load_ts))
-    agencies = b.table("warehouse", "Agency_dim", lambda: agency_dim(rel.flights, load_ts))
+    dims = b.wave("warehouse", {
+        "Time_dim": lambda: time_dim(rel.flights, load_ts),
+        "Hotels_dim": lambda: hotels_dim(rel.hotels, load_ts),
+        "Users_dim": lambda: users_dim(rel.users, load_ts),
+        "Airports_dim": lambda: airports_dim(rel.flights, load_ts),
+        "Flight_type_dim": lambda: flight_type_dim(rel.flights, load_ts),
+        "Agency_dim": lambda: agency_dim(rel.flights, load_ts),
+    })
+    cal, hotels, users = dims["Time_dim"], dims["Hotels_dim"], dims["Users_dim"]
+    airports, types, agencies = dims["Airports_dim"], dims["Flight_type_dim"], dims["Agency_dim"]
     bridge_cache: list[DataFrame] = []
+    bridge_lock = threading.Lock()
 
     def bridge() -> DataFrame:
-        if not bridge_cache:
-            bridge_cache.append(materialize(owner_bridge(rel.travels, users), "owner-bridge"))
-        return bridge_cache[0]
-
-    sf = b.table("warehouse", "Stays_facts",
-                 lambda: stays_facts(rel.hotels_stays, bridge(), hotels, cal, load_ts))
-    ff = b.table("warehouse", "Flights_facts",
-                 lambda: flights_facts(rel.flights, bridge(), airports, types, agencies, cal, load_ts))
+        with bridge_lock:
+            if not bridge_cache:
+                bridge_cache.append(materialize(owner_bridge(rel.travels, users), "owner-bridge"))
+            return bridge_cache[0]
+
+    facts = b.wave("warehouse", {
+        "Stays_facts": lambda: stays_facts(rel.hotels_stays, bridge(), hotels, cal, load_ts),
+        "Flights_facts": lambda: flights_facts(rel.flights, bridge(), airports, types, agencies,
+                                               cal, load_ts),
+    })
+    sf, ff = facts["Stays_facts"], facts["Flights_facts"]
     snap = b.table("warehouse", "Travels_snap", lambda: travels_snap(ff, sf, load_ts))
     wh = Warehouse(cal, hotels, users, airports, types, agencies, sf, ff, snap)
     check_fact_keys(wh)
@@ -149,9 +175,7 @@ def warehouse_phase(rel: Relational, b: Build, load_ts: str = DEFAULT_LOAD_TS) -
 
 
 def answers_phase(wh: Warehouse, b: Build) -> None:
-    for name in ANSWER_TABLES:
-        question = getattr(questions, name)
-        b.table("answers", name, lambda q=question: q(wh))
+    b.wave("answers", {name: (lambda q=getattr(questions, name): q(wh)) for name in ANSWER_TABLES})
 
 
 def raw_to_relational(spark: SparkSession, source_dir: str, target_dir: str,
