@@ -85,3 +85,37 @@ def test_csv_reader_fails_on_malformed_number(spark, tmp_path):
     (path / "part.csv").write_text("code;company;name;gender;age\n1;Acme;Ana;female;thirty\n")
     with pytest.raises(Exception):
         read_csv(spark, str(path), schemas.TRAVELLERS).collect()
+
+
+def test_incremental_merge_updates_owner_and_calendar(spark, tmp_path):
+    """A later batch changes a trip's owner and widens the calendar over an earlier stay."""
+    import datetime as dt
+
+    from hand_fixture import FLIGHTS, STAYS, TRAVELLERS
+    from skyledger import schemas
+    from skyledger.plans.incremental import incremental_refresh, natural_snapshot
+    from skyledger.plans.normalize import normalize
+    from skyledger.plans.warehouse import build_warehouse
+    from skyledger.sources.raw import RawFeeds
+
+    early, late = dt.datetime(2020, 1, 1), dt.datetime(2020, 6, 1)
+    # Trip 11's flight (owner 1) lands late, after its stay (booked by 2);
+    # trip 12's flight lands late too, so its early stay lies past the early calendar.
+    legs = [r + ((late if r[0] in (11, 12) else early),) for r in FLIGHTS]
+    # A second early stay for trip 10, after the early calendar but inside the widened one.
+    stays = [r + (early,) for r in STAYS] + [
+        (10, 0, "Hotel A", "South", 2, 50.0, 100.0, "03/20/2020", early)]
+    src = tmp_path / "feeds"
+    spark.createDataFrame(TRAVELLERS, schemas.TRAVELLERS).write.parquet(str(src / "travellers.parquet"))
+    spark.createDataFrame(legs, schemas.FLIGHT_LEGS).write.parquet(str(src / "flight_legs.parquet"))
+    spark.createDataFrame(stays, schemas.HOTEL_STAYS).write.parquet(str(src / "hotel_stays.parquet"))
+    got = incremental_refresh(spark, str(src), str(tmp_path / "out"), cutoff="2020-03-01 00:00:00")
+    full = build_warehouse(normalize(RawFeeds(
+        spark.createDataFrame(TRAVELLERS, schemas.TRAVELLERS),
+        spark.createDataFrame(legs, schemas.FLIGHT_LEGS),
+        spark.createDataFrame(stays, schemas.HOTEL_STAYS))))
+    want = natural_snapshot(full.travels_snap, full.users_dim)
+    assert normalise(tuple(r) for r in got.collect()) == normalise(tuple(r) for r in want.collect())
+    by_trip = {r.Travels_ID: r for r in got.collect()}
+    assert by_trip[11].user_id == 1
+    assert (by_trip[10].End_Date_key, by_trip[10].Hotels_count) == (20200320, 2)
