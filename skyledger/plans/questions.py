@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import key_to_date, key_year, key_yearmo
 from skyledger.operators.ranking import competition_rank
 from skyledger.plans.warehouse import Warehouse, warehouse_sql
+from skyledger.session import materialize
 
 def zero() -> F.Column:
     """Decimal zero for money sums over nothing."""
@@ -38,6 +39,8 @@ def top_client(wh: Warehouse) -> DataFrame:
                   .groupBy("company")
                   .agg(F.coalesce(F.sum("f"), zero()).cast("decimal(22,2)").alias("flight_spend"),
                        F.coalesce(F.sum("h"), zero()).cast("decimal(22,2)").alias("hotel_spend")))
+    # One row per company: written once, so both ranks read it instead of re-aggregating facts.
+    by_company = materialize(by_company, "company-spend")
     ranked = competition_rank(by_company, "flight_spend", "flight_rank")
     ranked = competition_rank(ranked, "hotel_spend", "hotel_rank")
     return ranked.select("company", "flight_spend", "hotel_spend", "flight_rank", "hotel_rank")
@@ -69,6 +72,8 @@ def top_hotel_per_city(wh: Warehouse) -> DataFrame:
     named = stays.join(wh.hotels_dim, stays["hotel_SK"] == wh.hotels_dim["Hotels_SK"]).select(
         F.col("hotels_id").alias("hotel_id"), F.col("Place").alias("city"),
         F.col("name_").alias("hotel"), "stays")
+    # One row per hotel: written once, so both ranks read it instead of re-aggregating facts.
+    named = materialize(named, "hotel-stays")
     ranked = competition_rank(named, "stays", "city_rank", within=["city"])
     ranked = competition_rank(ranked, "stays", "overall_rank")
     return ranked.select("hotel_id", "city", "hotel", "stays", "city_rank", "overall_rank")
