@@ -79,10 +79,12 @@ def late_legs_watermark(spark: SparkSession, landing_dir: str, target_dir: str,
     build = "late-legs"
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        b = Build(store, build, run=epoch_tag(epoch_id))
+        tag = epoch_tag(epoch_id)
+        b = Build(store, build, run=tag)
         if "DAY_COUNTS" in b.written_in_run():
             return
-        marks = store.read(build, "HIGH_WATER") if store.has(build, "HIGH_WATER") else None
+        # The high-water mark of earlier batches only, also when this batch is replayed.
+        marks = store.read_appended(build, "HIGH_WATER", except_run=tag)
         high = marks.agg(F.max("high_water")).collect()[0][0] if marks is not None else None
         rows = batch.select(parse_mdy("date").alias("departure_date"), "travelCode", "received_at")
         rows = rows.where(F.col("departure_date").isNotNull())
@@ -94,7 +96,8 @@ def late_legs_watermark(spark: SparkSession, landing_dir: str, target_dir: str,
         b.append("answers", "LATE_LEGS", lambda: rows.where(late_cond))
         on_time = rows.where(~late_cond).groupBy("departure_date").agg(
             F.count(F.lit(1)).alias("legs"))
-        previous = store.read(build, "DAY_COUNTS") if store.has(build, "DAY_COUNTS") else None
+        earlier = [e for e in store.entries(build) if e.table_name == "DAY_COUNTS" and e.run != tag]
+        previous = spark.read.parquet(earlier[-1].path) if earlier else None
         merged = on_time if previous is None else previous.unionByName(on_time).groupBy(
             "departure_date").agg(F.sum("legs").cast("long").alias("legs"))
         b.append("answers", "HIGH_WATER", lambda: rows.agg(F.max("departure_date").alias("high_water")))
