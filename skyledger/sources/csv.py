@@ -24,12 +24,19 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as ';'-delimited text files with a header line."""
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, **options: str) -> None:
+    """Write ``df`` as ';'-delimited text files with a header line.
 
+    ``options`` override the defaults above, e.g. ``nullValue="NA"``.
+    """
+    df.write.mode("errorifexists").options(**{**CSV_OPTIONS, **options}).csv(path)
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read ';'-delimited files under ``schema``; a wrong header or bad number raises."""
-    return (spark.read.schema(schema).options(**CSV_OPTIONS)
+
+def read_csv(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
+    """Read ';'-delimited files under ``schema``; a wrong header or bad number raises.
+
+    Only empty fields are null by default; pass ``nullValue`` to treat another
+    marker (such as ``NA``) as missing.
+    """
+    return (spark.read.schema(schema).options(**{**CSV_OPTIONS, **options})
             .option("enforceSchema", "false").option("mode", "FAILFAST").csv(path))
