@@ -219,12 +219,15 @@ def rerun_idempotent(spark: SparkSession, source_dir: str, target_dir: str,
     first = store.latest(bid)
     end_to_end_build(spark, source_dir, target_dir, load_ts)
     second = store.latest(bid)
-    out = []
-    for name, entry in second.items():
+    def compare(name: str) -> bool:
         a = spark.read.parquet(first[name].path)
-        c = spark.read.parquet(entry.path)
-        same = a.exceptAll(c).limit(1).count() == 0 and c.exceptAll(a).limit(1).count() == 0
-        out.append((name, entry.rows, same and entry.path != first[name].path))
+        c = spark.read.parquet(second[name].path)
+        rewritten = second[name].path != first[name].path
+        return (rewritten and a.exceptAll(c).limit(1).count() == 0
+                and c.exceptAll(a).limit(1).count() == 0)
+
+    same = run_concurrently({name: (lambda n=name: compare(n)) for name in second})
+    out = [(name, entry.rows, same[name]) for name, entry in second.items()]
     return spark.createDataFrame(out, "table_name string, rows bigint, same_as_first boolean")
 
 
