@@ -141,6 +141,8 @@ def route_ranking(spark, source_dir): return _ask(questions.route_ranking, spark
 def airline_share(spark, source_dir): return _ask(questions.airline_share, spark, source_dir)
 def flight_type_mix_by_company(spark, source_dir): return _ask(questions.flight_type_mix_by_company, spark, source_dir)
 def trip_length_distribution(spark, source_dir): return _ask(questions.trip_length_distribution, spark, source_dir)
+def route_monthly_load(spark, source_dir): return _ask(questions.route_monthly_load, spark, source_dir)
+def repeat_travellers_by_company(spark, source_dir): return _ask(questions.repeat_travellers_by_company, spark, source_dir)
 
 
 # Audits of the raw feeds and of the load.

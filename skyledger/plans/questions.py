@@ -307,6 +307,33 @@ def trip_length_distribution(wh: Warehouse) -> DataFrame:
     return wh.travels_snap.groupBy(span.alias("span_days")).agg(F.count(F.lit(1)).alias("trips"))
 
 
+
+def route_monthly_load(wh: Warehouse) -> DataFrame:
+    """Flights, distinct travellers and revenue per directed route and departure month."""
+    per_user = wh.flights_facts.groupBy(
+        "Origin_SK", "Destination_SK", key_yearmo("departure_date").alias("yearmo"), "Users_SK").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("price").alias("p"))
+    per = per_user.groupBy("Origin_SK", "Destination_SK", "yearmo").agg(
+        F.sum("n").cast("long").alias("flights"), F.count(F.lit(1)).alias("travellers"),
+        F.coalesce(F.sum("p"), zero()).cast("decimal(22,2)").alias("revenue"))
+    a = wh.airports_dim
+    o = a.select(F.col("Airport_SK").alias("Origin_SK"), F.col("airport").alias("origin"))
+    d = a.select(F.col("Airport_SK").alias("Destination_SK"), F.col("airport").alias("destination"))
+    return per.join(o, "Origin_SK").join(d, "Destination_SK").select(
+        "origin", "destination", "yearmo", "flights", "travellers", "revenue")
+
+
+def repeat_travellers_by_company(wh: Warehouse) -> DataFrame:
+    """Per company: travellers with a trip, those with two or more, and their share."""
+    trips = wh.travels_snap.groupBy("Users_SK").agg(F.count(F.lit(1)).alias("trips"))
+    per = trips.join(_company_of(wh.users_dim), "Users_SK").groupBy("company").agg(
+        F.count(F.lit(1)).alias("travellers"),
+        F.count(F.when(F.col("trips") >= 2, F.lit(1))).alias("repeat_travellers"))
+    return per.select("company", "travellers", "repeat_travellers",
+                      (F.col("repeat_travellers") / F.col("travellers")).cast("double")
+                      .alias("repeat_share"))
+
+
 # Independent formulations in DuckDB SQL over the raw feeds, used by tests.
 
 TOP_CLIENT_SQL = warehouse_sql("""
@@ -464,3 +491,16 @@ SELECT CAST(datediff('day', strptime(CAST(Start_Date_key AS VARCHAR), '%Y%m%d'),
                      strptime(CAST(End_Date_key AS VARCHAR), '%Y%m%d')) AS INTEGER) AS span_days,
        count(*) AS trips
 FROM travels_snap GROUP BY 1""")
+
+ROUTE_MONTHLY_LOAD_SQL = warehouse_sql("""
+SELECT o.airport AS origin, d.airport AS destination, CAST(f.departure_date / 100 AS INTEGER) AS yearmo,
+       count(*) AS flights, count(DISTINCT f.Users_SK) AS travellers,
+       CAST(coalesce(sum(f.price), 0) AS DECIMAL(22,2)) AS revenue
+FROM flights_facts f JOIN airports_dim o ON f.Origin_SK = o.Airport_SK
+JOIN airports_dim d ON f.Destination_SK = d.Airport_SK GROUP BY 1, 2, 3""")
+
+REPEAT_TRAVELLERS_BY_COMPANY_SQL = warehouse_sql("""
+, t AS (SELECT Users_SK, count(*) AS trips FROM travels_snap GROUP BY 1)
+SELECT u.company, count(*) AS travellers, count(*) FILTER (WHERE t.trips >= 2) AS repeat_travellers,
+       (count(*) FILTER (WHERE t.trips >= 2)) / count(*) AS repeat_share
+FROM t JOIN users_dim u USING (Users_SK) GROUP BY u.company""")
