@@ -52,16 +52,18 @@ def fare_model(flights: DataFrame, test_from: dt.date = TEST_FROM) -> DataFrame:
     fit = train.where(F.col("x").isNotNull())
     by_pair = _line(fit, ["ft", "ag"], "p")
     by_type = _line(fit, ["ft"], "t")
-    overall = _line(fit.withColumn("__all", F.lit(0)), ["__all"], "g")
+    # The line over all training flights is three numbers, read once.
+    overall = _line(fit.withColumn("__all", F.lit(0)), ["__all"], "g").collect()
+    g_a, g_b, g_mean = ((overall[0].g_a, overall[0].g_b, overall[0].g_mean) if overall
+                        else (None, None, None))
     t = test.join(route_x, [test["origin"].eqNullSafe(route_x["origin"]),
                             test["destination"].eqNullSafe(route_x["destination"])], "left").select(
         test["*"], "route_x")
     t = t.join(by_pair, ["ft", "ag"], "left").join(by_type, ["ft"], "left")
-    t = t.withColumn("__all", F.lit(0)).join(F.broadcast(overall), "__all", "left")
     x = F.coalesce(F.col("x"), F.col("route_x"))
+    ga, gb, gm = (F.lit(v).cast("double") for v in (g_a, g_b, g_mean))
     pred = F.coalesce(F.col("p_a") + F.col("p_b") * x, F.col("t_a") + F.col("t_b") * x,
-                      F.col("g_a") + F.col("g_b") * x, F.col("p_mean"), F.col("t_mean"),
-                      F.col("g_mean"))
+                      ga + gb * x, F.col("p_mean"), F.col("t_mean"), gm)
     return t.select("id", pred.cast("double").alias("predicted_price"))
 
 

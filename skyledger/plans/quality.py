@@ -8,7 +8,7 @@ drops. Each one is a grouping or filter over whole tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import date_status, parse_mdy
@@ -111,9 +111,16 @@ def profile_table(df: DataFrame, table: str) -> DataFrame:
         F.count(F.lit(1)).alias("__distinct_rows"))
     pairs = ", ".join(f"'{c}', __nulls_{i}, __distinct_{i}" for i, c in enumerate(cols))
     long = stats.selectExpr("__rows", f"stack({len(cols)}, {pairs}) as (column_name, nulls, distinct_values)")
-    long = long.withColumn("__t", F.lit(table))
-    whole = whole.withColumn("__t", F.lit(table))
-    out = long.join(whole, "__t")
+    long = long.withColumn("__distinct_rows", F.lit(None).cast("long"))
+    extra = whole.select(F.lit(None).cast("long").alias("__rows"),
+                         F.lit(None).cast("string").alias("column_name"),
+                         F.lit(None).cast("long").alias("nulls"),
+                         F.lit(None).cast("long").alias("distinct_values"), "__distinct_rows")
+    # The whole-row count joins the per-column rows through a window over this
+    # table's dozen rows, not through a join on a constant key.
+    stacked = long.unionByName(extra)
+    out = stacked.withColumn("__distinct_rows", F.max("__distinct_rows").over(
+        Window.partitionBy(F.lit(0)))).where(F.col("column_name").isNotNull())
     return out.select(F.lit(table).alias("table_name"), "column_name",
                       F.col("__rows").cast("long").alias("rows"),
                       F.col("nulls").cast("long").alias("nulls"),
