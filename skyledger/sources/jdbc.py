@@ -28,7 +28,3 @@ def read_table(spark: SparkSession, url: str, table: str, key: str, properties:
                            properties=properties)
 
 
-def export_layers(tables: dict[str, DataFrame], url: str, properties: dict[str, str]) -> None:
-    """Export tables in the given order (parents before children)."""
-    for name, df in tables.items():
-        export_table(df, url, name, properties)
