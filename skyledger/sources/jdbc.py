@@ -26,5 +26,3 @@ def read_table(spark: SparkSession, url: str, table: str, key: str, properties:
     return spark.read.jdbc(url, table, column=key, lowerBound=int(bounds.lo),
                            upperBound=int(bounds.hi) + 1, numPartitions=partitions,
                            properties=properties)
-
-

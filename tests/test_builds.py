@@ -119,3 +119,14 @@ def test_incremental_merge_updates_owner_and_calendar(spark, tmp_path):
     by_trip = {r.Travels_ID: r for r in got.collect()}
     assert by_trip[11].user_id == 1
     assert (by_trip[10].End_Date_key, by_trip[10].Hotels_count) == (20200320, 2)
+
+
+def test_published_tables_are_open_to_sql(spark, small_dir):
+    target = fresh_dir()
+    builds.end_to_end_build(spark, small_dir, target)
+    store = TableStore(spark, target)
+    names = store.register_views(builds.build_id(small_dir, builds.DEFAULT_LOAD_TS), prefix="wh_")
+    assert "wh_Travels_snap" in names
+    n = spark.sql("SELECT count(*) AS n FROM wh_Travels_snap t JOIN wh_Users_dim u "
+                  "ON t.Users_SK = u.Users_SK").collect()[0].n
+    assert n == spark.sql("SELECT count(*) AS n FROM wh_Travels_snap").collect()[0].n
