@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skyledger.llm import main_text, simhash
+from skyledger.llm import lengths, main_text, packing, sharding, simhash
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -19,3 +20,24 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents whose SimHash fingerprints lie within 4 bits, joined into groups."""
     return simhash.near_duplicates(_table(spark, source_dir, "documents"), shingle_words=4, bits=4)
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document in sequences of 2,048 tokens, with a checksum of each piece's ids."""
+    pieces = packing.pack_documents(_table(spark, source_dir, "documents"), length=2048, end_id=1)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
+
+
+def token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents and tokens that fit, or are lost, at every context limit."""
+    return lengths.length_histogram(lengths.token_lengths(_table(spark, source_dir, "documents")))
+
+
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document in one of 16 shards of nearly equal bytes, equal texts together."""
+    docs = _table(spark, source_dir, "documents").withColumn(
+        "text_crc32", F.crc32(F.coalesce("text", F.lit("")).cast("binary")))
+    return sharding.shard_documents(docs, shards=16, keep=("text_crc32",)).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
