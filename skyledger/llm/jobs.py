@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import lengths, main_text, packing, sharding, simhash
+from skyledger.llm import decontaminate, lengths, main_text, packing, sharding, simhash, substrings
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -41,3 +41,14 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     return sharding.shard_documents(docs, shards=16, keep=("text_crc32",)).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the 13-word sequences of earlier ones: word counts and a checksum."""
+    kept = substrings.remove_repeats(_table(spark, source_dir, "documents"), window=13)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every place where a document holds a benchmark item, also an edited one."""
+    return decontaminate.find_leaks(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
