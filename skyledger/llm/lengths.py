@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.encoding import encoder, tokenizer_path
+from skyledger.llm.encoding import chunked_texts, encoder, tokenizer_path
 
 BLOCK = 4096
 
@@ -20,8 +20,9 @@ def token_lengths(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = encoder(path).encode
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"],
-                                "tokens": [len(encode(t)) // 4 for t in batch["text"]]})
+            texts = batch["text"].to_list()
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "tokens": [
+                len(ids) // 4 for part in chunked_texts(texts) for ids in encode(texts[part])]})
 
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, tokens long")
 

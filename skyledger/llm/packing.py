@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from skyledger.llm.encoding import encoder, tokenizer_path
+from skyledger.llm.encoding import chunked_texts, encoder, tokenizer_path
 
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, "
           "offset long")
@@ -92,8 +92,10 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int =
             return out
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encode(text) + end
+            texts = batch["text"].to_list()
+            encoded = (ids for part in chunked_texts(texts) for ids in encode(texts[part]))
+            for doc_id, ids in zip(batch["doc_id"], encoded):
+                ids += end
                 total = len(ids) // 4
                 for start in range(0, total, length):
                     piece = ids[4 * start:4 * (start + length)]

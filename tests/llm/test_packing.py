@@ -21,9 +21,10 @@ def whole(text):
 
 
 def test_word_by_word_equals_the_whole_text():
-    encoder = WordEncoder(tokenizer_path())
-    for text in TEXTS.values():
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole(text)
+    texts = [*TEXTS.values(), "THE <|ENDOFTEXT|> <|startoftext|>. end", "dogs' it's, O'Neil's 'll x'll. 3.5% ...",
+             "ΟΔΟΣ ὈΔΥΣΣΕΎΣ. İstanbul ǅ ß ﬀ Å A\u030a Ａ １２ ½. a\u0301. é! naïve!? ª º ʰ", "\u0301 x \u200d. \u00a0y\u3000z"]
+    got = WordEncoder(tokenizer_path()).encode(texts)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [whole(text) for text in texts]
 
 
 def test_best_fit_against_plain_search():
