@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import decontaminate, lengths, main_text, packing, sharding, simhash, substrings
+from skyledger.llm import decontaminate, lengths, main_text, packing, quality, sharding, simhash, substrings
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -52,3 +52,8 @@ def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every place where a document holds a benchmark item, also an edited one."""
     return decontaminate.find_leaks(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality measures of every document, and whether it is kept."""
+    return quality.judge(_table(spark, source_dir, "documents"))

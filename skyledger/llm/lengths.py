@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.encoding import chunked_texts, encoder, tokenizer_path
 
-BLOCK = 4096
+BLOCK = 256
 
 
 def token_lengths(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
