@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import decontaminate, lengths, main_text, packing, quality, sharding, simhash, substrings
+from skyledger.llm import (
+    decontaminate, lengths, lines, main_text, packing, quality, sharding, simhash, substrings)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -57,3 +58,8 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality measures of every document, and whether it is kept."""
     return quality.judge(_table(spark, source_dir, "documents"))
+
+
+def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every line of every document with its class of near copies, and whether it is the one to keep."""
+    return lines.line_classes(_table(spark, source_dir, "documents"))

@@ -6,18 +6,7 @@ import xxhash
 from skyledger.llm.components import components
 from skyledger.llm.simhash import byte_triples, close_links, fingerprint, near_duplicates
 
-
-def closure(ids, links):
-    """Brute force: the smallest id reachable from each id."""
-    low = {i: i for i in ids}
-    changed = True
-    while changed:
-        changed = False
-        for a, b in links:
-            m = min(low[a], low[b])
-            changed |= (low[a], low[b]) != (m, m)
-            low[a] = low[b] = m
-    return low
+from .helpers import closure
 
 
 def test_any_four_bytes_hold_an_indexed_triple():
