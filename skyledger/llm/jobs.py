@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import (
-    decontaminate, lengths, lines, main_text, packing, quality, sharding, simhash, substrings)
+    decontaminate, language_model, lengths, lines, main_text, packing, quality, sharding, simhash, substrings)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -63,3 +63,9 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every line of every document with its class of near copies, and whether it is the one to keep."""
     return lines.line_classes(_table(spark, source_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log-probability of every document; about a seventh of them is held out of the training."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(7)) == 2
+    return language_model.score_documents(_table(spark, source_dir, "documents"), held_out)

@@ -7,12 +7,13 @@ from itertools import compress
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.hashing import Words, chunked, mix, window_hashes
 
-CHUNK = 4 << 20
+CHUNK = 2 << 20
 KEPT = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start:long,end:long>>"
 
 
@@ -73,10 +74,18 @@ def remove_repeats(docs: DataFrame, window: int = 13, gram: int = 5) -> DataFram
     document. Before that, the much fewer anchors of the windows are compared, so
     only windows that can repeat are shuffled. Each task first settles what its
     own documents share and asks once per hash, so a passage that very many
-    documents hold does not fill one partition.
+    documents hold does not fill one partition. Texts are shuffled once, compressed.
     """
     texts = docs.select("doc_id", "text").where("doc_id is not null")
 
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        compress_text = zstandard.ZstdCompressor().compress
+        for batch in batches:
+            yield pd.DataFrame({"doc_id": batch["doc_id"],
+                                "packed": [compress_text((t or "").encode()) for t in batch["text"]]})
+
+    packed = texts.mapInPandas(pack, "doc_id long, packed binary")
+
     def find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             data, ids = [(t or "").encode() for t in batch["text"]], batch["doc_id"].to_numpy(np.int64)
@@ -95,8 +104,9 @@ def remove_repeats(docs: DataFrame, window: int = 13, gram: int = 5) -> DataFram
              .where("shared or low < high").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")))
 
     def find_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            data, ids = [(t or "").encode() for t in batch["text"]], batch["doc_id"].to_numpy(np.int64)
+            data, ids = [unpack(t) for t in batch["packed"]], batch["doc_id"].to_numpy(np.int64)
             for part in chunked(data, CHUNK):
                 words = Words(data[part])
                 hashes = words.hashes()
@@ -107,20 +117,21 @@ def remove_repeats(docs: DataFrame, window: int = 13, gram: int = 5) -> DataFram
                 one = window_hashes(hashes, starts, window)
                 two = window_hashes(words.hashes(1), starts, window, 1)
                 at, first, _ = holders((two, one), doc)
-                yield pd.DataFrame({"route": _route(first, one[at], doc[at]), "second": _signed(two[at]),
+                yield pd.DataFrame({"route": _route(first, one[at], doc[at]), "second": np.where(first, _signed(two[at]), 0),
                                     "window": _signed(one[at]), "doc_id": doc[at], "repeated": ~first})
 
     asked = Window.partitionBy("route", "second")
-    repeats = (texts.join(found, "doc_id")
+    repeats = (packed.join(found, "doc_id")
                .mapInPandas(find_windows, "route long, second long, window long, doc_id long, repeated boolean")
                .select("doc_id", "window", "repeated", F.min("doc_id").over(asked).alias("low"))
                .where("repeated or low < doc_id").groupBy("doc_id").agg(F.collect_list("window").alias("windows")))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             rows = []
-            for doc_id, text, found in zip(batch["doc_id"], batch["text"], batch["windows"]):
-                data = (text or "").encode()
+            for doc_id, text, found in zip(batch["doc_id"], batch["packed"], batch["windows"]):
+                data = unpack(text)
                 parts = data.split()
                 total, spans = len(parts), []
                 if found is not None:
@@ -136,4 +147,4 @@ def remove_repeats(docs: DataFrame, window: int = 13, gram: int = 5) -> DataFram
                 rows.append((doc_id, b" ".join(parts).decode(), total, total - len(parts), spans))
             yield pd.DataFrame(rows, columns=["doc_id", "text", "n_words", "n_removed", "removed"])
 
-    return texts.join(repeats, "doc_id", "left").mapInPandas(cut, KEPT)
+    return packed.join(repeats, "doc_id", "left").mapInPandas(cut, KEPT)
