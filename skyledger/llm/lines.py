@@ -49,7 +49,7 @@ def band_keys(lines: list[str], size: int, bands: int, rows: int) -> np.ndarray:
     keys = np.zeros((bands, len(lines)), np.uint64)
     for i, factor in enumerate(factors):
         least = np.minimum.reduceat(low * factor + high, begins)
-        keys[i // rows] = mix(keys[i // rows] ^ (least.astype(np.uint64) + np.uint64(i + 1) * np.uint64(BASE)))
+        keys[i // rows] = mix(keys[i // rows] ^ (least.astype(np.uint64) + np.uint64((i + 1) * BASE % (1 << 64))))
     return keys.T
 
 
@@ -134,7 +134,8 @@ def fuzzy_links(docs: DataFrame, least: float, size: int, bands: int, rows: int,
             for lines, ids in _distinct_lines(batch["text"]):
                 at = ids % (1 << FILTER_BITS)
                 pick = np.flatnonzero(sent.value[at >> 6] >> (at & 63) & 1)
-                yield pd.DataFrame({"line": ids[pick], "text": [lines[i] for i in pick]})
+                # Without its type, an empty column would pass for numbers.
+                yield pd.DataFrame({"line": ids[pick], "text": pd.Series([lines[i] for i in pick], dtype=object)})
 
     line_texts = (texts.mapInPandas(wanted_lines, "line long, text string")
                   .groupBy("line").agg(F.first("text").alias("text")))

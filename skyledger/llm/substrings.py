@@ -82,7 +82,8 @@ def remove_repeats(docs: DataFrame, window: int = 13, gram: int = 5) -> DataFram
         compress_text = zstandard.ZstdCompressor().compress
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"],
-                                "packed": [compress_text((t or "").encode()) for t in batch["text"]]})
+                                "packed": pd.Series([compress_text((t or "").encode()) for t in batch["text"]],
+                                                    dtype=object)})
 
     packed = texts.mapInPandas(pack, "doc_id long, packed binary")
 
