@@ -11,6 +11,7 @@ and either writes its result as Parquet to ``--out`` or prints its first rows.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 from skyledger import jobs
@@ -24,8 +25,9 @@ def main(argv: list[str] | None = None) -> int:
     b = sub.add_parser("build", help="publish relational layer, warehouse and answers")
     b.add_argument("source_dir")
     b.add_argument("target_dir")
-    b.add_argument("--resume", action="store_true", help="skip tables already published")
-    b.add_argument("--load-ts", default=builds.DEFAULT_LOAD_TS)
+    b.add_argument("--resume", action="store_true",
+                   help="go on with the stopped build of --load-ts: skip the tables it has published")
+    b.add_argument("--load-ts", help="load time stamped on every row; default: now")
     r = sub.add_parser("run", help="run one job")
     r.add_argument("job")
     r.add_argument("source_dir")
@@ -33,11 +35,14 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default: from spark-submit")
     args = parser.parse_args(argv)
+    if args.command == "build" and args.resume and not args.load_ts:
+        parser.error("--resume needs the --load-ts that the stopped build printed")
 
     spark = build_session(args.master)
     if args.command == "build":
-        report = builds.end_to_end_build(spark, args.source_dir, args.target_dir, args.load_ts,
-                                         resume=args.resume)
+        load_ts = args.load_ts or dt.datetime.now().strftime("%Y-%m-%d %H:%M:%S")
+        print(f"load time: {load_ts}", flush=True)
+        report = builds.end_to_end_build(spark, args.source_dir, args.target_dir, load_ts, resume=args.resume)
         for row in report.collect():
             print(f"{row.layer}\t{row.table_name}\t{row.rows}")
         return 0

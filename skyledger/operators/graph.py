@@ -7,13 +7,15 @@ executor only repeats the current round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.session import materialize
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component): the smallest node of each undirected connected component.
 
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst``. Labels
@@ -25,7 +27,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
            .where(F.col("src") != F.col("dst")).distinct())
     und = materialize(und, "cc-edges")
     labels = materialize(nodes.select("node", F.col("node").alias("label")).distinct(), "cc-labels")
-    for _ in range(max_rounds):
+    while True:
         offered = und.join(labels, und["src"] == labels["node"]).select(
             F.col("dst").alias("node"), "label")
         updated = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
@@ -38,12 +40,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     return labels.select("node", F.col("label").alias("component"))
 
 
-def shortest_hops(nodes: DataFrame, edges: DataFrame, start, max_rounds: int = 10_000) -> DataFrame:
+def shortest_hops(nodes: DataFrame, edges: DataFrame, start) -> DataFrame:
     """(node, hops): fewest directed edges from ``start`` to every reachable node."""
     frontier = materialize(nodes.where(F.col("node") == F.lit(start)).select(
         "node", F.lit(0).alias("hops")).distinct(), "bfs-frontier")
     reached = frontier
-    for step in range(1, max_rounds + 1):
+    for step in count(1):
         nxt = (edges.join(frontier, edges["src"] == frontier["node"])
                .select(F.col("dst").alias("node")).distinct()
                .join(reached.select("node"), "node", "left_anti")

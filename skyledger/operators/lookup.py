@@ -1,35 +1,15 @@
 """Dimension lookups: swap a natural key for a surrogate key.
 
 Text keys match exactly and a null matches a null (pandas ``merge`` semantics),
-so a lookup never drops a fact whose key is null. A dimension is broadcast only
-after its row count is checked against a limit; above it, the join is left to
-Spark's shuffle joins and adaptive execution.
+so a lookup never drops a fact whose key is null. Spark chooses the join by the
+dimension's size in bytes, and may change it once that size is measured.
 """
 
 from __future__ import annotations
 
-import weakref
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-_CHECKED: "weakref.WeakKeyDictionary[DataFrame, bool]" = weakref.WeakKeyDictionary()
-
-
-def fits(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether ``dim`` has at most ``limit`` rows; counted once per DataFrame."""
-    if dim not in _CHECKED:
-        _CHECKED[dim] = dim.limit(limit + 1).count() <= limit
-    return _CHECKED[dim]
-
-
-def bounded(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``dim`` with a broadcast hint if it has at most ``limit`` rows."""
-    return F.broadcast(dim) if fits(dim, limit) else dim
-
 
 def lookup(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, sk: str,
            alias: str, null_safe: bool = True, how: str = "inner") -> DataFrame:
@@ -38,9 +18,7 @@ def lookup(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, sk: st
     With ``null_safe`` a null key matches a null dimension value. The fact key
     column is kept; drop it afterwards if the natural key is no longer needed.
     """
-    small = fits(dim)
     right = dim.select(F.col(dim_key).alias("__lk_key"), F.col(sk).alias(alias))
-    right = F.broadcast(right) if small else right
     left_key = facts[fact_key]
     cond = left_key.eqNullSafe(right["__lk_key"]) if null_safe else left_key == right["__lk_key"]
     return facts.join(right, cond, how).drop("__lk_key")

@@ -107,14 +107,15 @@ def relational_phase(raw: RawFeeds, b: Build) -> Relational:
     parents = b.wave("relational", {
         "USERS": lambda: norm_users(raw.travellers),
         "HOTELS": lambda: norm_hotels(raw.hotel_stays),
-        "TRAVELS": lambda: norm_travels(raw.flight_legs, raw.hotel_stays),
     })
+    # Trips refer to users, so they are loaded after them.
+    travels = b.table("relational", "TRAVELS", lambda: norm_travels(raw.flight_legs, raw.hotel_stays))
     children = b.wave("relational", {
         "FLIGHTS": lambda: norm_flights(raw.flight_legs),
         "HOTELS_STAYS": lambda: norm_stays(raw.hotel_stays, parents["HOTELS"]),
         "QUARANTINE": lambda: quarantine(raw.flight_legs, raw.hotel_stays),
     })
-    return Relational(parents["USERS"], parents["HOTELS"], parents["TRAVELS"], children["FLIGHTS"],
+    return Relational(parents["USERS"], parents["HOTELS"], travels, children["FLIGHTS"],
                       children["HOTELS_STAYS"], children["QUARANTINE"])
 
 

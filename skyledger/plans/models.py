@@ -2,35 +2,39 @@
 
 The fare model is a least-squares line of fare on distance per flight type and
 airline, fitted with one aggregation (sums of x, y, x*x and x*y per group), so
-training is a single distributed pass. Groups too small to fit fall back to the
-flight type's line, then to one line over all flights.
+training is a single distributed pass. Each group's averages lean on those of its
+flight type, and these on all flights, the more so the fewer rows the group has.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.plans.warehouse import Warehouse
 
 TEST_FROM = dt.date(2024, 1, 1)
-MIN_GROUP = 30
+# The wider group's averages count as this many rows of a group.
+PRIOR = 30
 SEGMENTS = 4
 SEED = 7
 
 
-def _line(df: DataFrame, keys: list[str], prefix: str) -> DataFrame:
+def _sums(df: DataFrame, keys: list[str], prefix: str) -> DataFrame:
+    """Per group, the rows and the sums that a least-squares line needs."""
     x, y = F.col("x"), F.col("y")
-    s = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
-                              F.sum(x * x).alias("sxx"), F.sum(x * y).alias("sxy"))
-    den = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when((F.col("n") >= MIN_GROUP) & (den != 0),
-                   (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / den)
-    intercept = (F.col("sy") - slope * F.col("sx")) / F.col("n")
-    return s.select(*keys, slope.alias(f"{prefix}_b"), intercept.alias(f"{prefix}_a"),
-                    (F.col("sy") / F.col("n")).alias(f"{prefix}_mean"))
+    sums = {"x": x, "y": y, "xx": x * x, "xy": x * y}
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(f"{prefix}_n"),
+                                 *[F.sum(v).alias(f"{prefix}_{k}") for k, v in sums.items()])
+
+
+def _lean(prefix: str, wider: dict[str, Column]) -> dict[str, Column]:
+    """A group's averages with ``PRIOR`` rows of the wider group's averages added."""
+    zero = F.lit(0.0)
+    rows = F.coalesce(F.col(f"{prefix}_n"), zero) + PRIOR
+    return {k: (F.coalesce(F.col(f"{prefix}_{k}"), zero) + PRIOR * v) / rows for k, v in wider.items()}
 
 
 def _features(flights: DataFrame) -> DataFrame:
@@ -50,20 +54,21 @@ def fare_model(flights: DataFrame, test_from: dt.date = TEST_FROM) -> DataFrame:
     route_x = train.where(F.col("x").isNotNull()).groupBy("origin", "destination").agg(
         F.avg("x").alias("route_x"))
     fit = train.where(F.col("x").isNotNull())
-    by_pair = _line(fit, ["ft", "ag"], "p")
-    by_type = _line(fit, ["ft"], "t")
-    # The line over all training flights is three numbers, read once.
-    overall = _line(fit.withColumn("__all", F.lit(0)), ["__all"], "g").collect()
-    g_a, g_b, g_mean = ((overall[0].g_a, overall[0].g_b, overall[0].g_mean) if overall
-                        else (None, None, None))
+    by_pair = _sums(fit, ["ft", "ag"], "p")
+    by_type = _sums(fit, ["ft"], "t")
+    # The averages over all training flights are four numbers, read once.
+    total = _sums(fit, [], "g").first()
+    overall = {k: F.lit(total[f"g_{k}"] / total["g_n"] if total["g_n"] else None).cast("double")
+               for k in ("x", "y", "xx", "xy")}
     t = test.join(route_x, [test["origin"].eqNullSafe(route_x["origin"]),
                             test["destination"].eqNullSafe(route_x["destination"])], "left").select(
         test["*"], "route_x")
     t = t.join(by_pair, ["ft", "ag"], "left").join(by_type, ["ft"], "left")
     x = F.coalesce(F.col("x"), F.col("route_x"))
-    ga, gb, gm = (F.lit(v).cast("double") for v in (g_a, g_b, g_mean))
-    pred = F.coalesce(F.col("p_a") + F.col("p_b") * x, F.col("t_a") + F.col("t_b") * x,
-                      ga + gb * x, F.col("p_mean"), F.col("t_mean"), gm)
+    mean = _lean("p", _lean("t", overall))
+    spread = mean["xx"] - mean["x"] * mean["x"]
+    slope = F.when(spread > 0, (mean["xy"] - mean["x"] * mean["y"]) / spread).otherwise(0.0)
+    pred = mean["y"] + slope * F.coalesce(x - mean["x"], F.lit(0.0))
     return t.select("id", pred.cast("double").alias("predicted_price"))
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import date_status, parse_mdy
 from skyledger.operators.keys import ascending, sequence_within, with_dense_key
 from skyledger import schemas
-from skyledger.operators.lookup import bounded
 from skyledger.plans.normalize import RELATIONAL_CTES, Relational
 from skyledger.plans.warehouse import Warehouse, warehouse_sql
 
@@ -188,7 +187,7 @@ def unresolved_fact_rows(rel: Relational, wh: Warehouse) -> DataFrame:
 
     def reasons(rows: DataFrame, date_col: str, fact: str, hotel: bool) -> DataFrame:
         r = rows.join(owners, rows["travel_id"] == owners["__trip"], "left")
-        r = r.join(bounded(days), r[date_col] == days["__day"], "left")
+        r = r.join(days, r[date_col] == days["__day"], "left")
         reason = F.when(~F.coalesce("__owner_ok", F.lit(False)), F.lit("unknown_owner"))
         if hotel:
             reason = reason.when(F.col("hotel_id").isNull(), F.lit("no_hotel"))

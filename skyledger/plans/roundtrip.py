@@ -35,7 +35,7 @@ def csv_round_trip(spark: SparkSession, source_dir: str, target_dir: str) -> Dat
             x, y = F.col(f"a.`{f.name}`"), F.col(f"b.`{f.name}`")
             if f.dataType.simpleString() == "string":
                 x = F.when(x == "", F.lit(None)).otherwise(x)
-            checks.append(F.sum(F.when(x.eqNullSafe(y), 0).otherwise(1)).alias(f.name))
+            checks.append(F.count(F.when(~x.eqNullSafe(y), 1)).alias(f.name))
         stats = j.agg(F.count(F.col("b.__row")).alias("__rows"), *checks)
         pairs = ", ".join(f"'{f.name}', `{f.name}`" for f in declared.fields)
         long = stats.selectExpr("__rows", f"stack({len(declared.fields)}, {pairs}) as (column_name, bad)")

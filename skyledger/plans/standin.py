@@ -10,14 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.lookup import bounded
 from skyledger.operators.ranking import competition_rank
 
 
 def standin_most_visited_city(lineitem: DataFrame, orders: DataFrame, customer: DataFrame,
                               supplier: DataFrame, nation: DataFrame) -> DataFrame:
     nations = nation.select("n_nationkey", "n_name").dropDuplicates(["n_nationkey"])
-    nation_keys = bounded(nations.select(F.col("n_nationkey").alias("nk")))
+    nation_keys = nations.select(F.col("n_nationkey").alias("nk"))
     owners = (customer.select("c_custkey", "c_nationkey")
               .join(nation_keys, F.col("c_nationkey") == F.col("nk"), "left_semi"))
     trips = orders.select("o_orderkey", "o_custkey").join(
@@ -28,7 +27,7 @@ def standin_most_visited_city(lineitem: DataFrame, orders: DataFrame, customer:
                     .groupBy("l_suppkey").agg(F.count(F.lit(1)).alias("n")))
     with_city = (per_supplier.join(supplier.select("s_suppkey", "s_nationkey"),
                                    F.col("l_suppkey") == F.col("s_suppkey"))
-                 .join(bounded(nations), F.col("s_nationkey") == F.col("n_nationkey")))
+                 .join(nations, F.col("s_nationkey") == F.col("n_nationkey")))
     per_city = with_city.groupBy(F.col("n_name").alias("city")).agg(
         F.sum("n").cast("long").alias("flights"))
     return competition_rank(per_city, "flights", "rank").select("city", "flights", "rank")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import calendar_columns
 from skyledger.operators.keys import ascending, with_dense_key
-from skyledger.operators.lookup import bounded, lookup
+from skyledger.operators.lookup import lookup
 from skyledger.plans.normalize import RELATIONAL_CTES, Relational
 from skyledger.session import materialize, run_concurrently
 
@@ -105,7 +105,7 @@ def owner_bridge(travels: DataFrame, users: DataFrame) -> DataFrame:
 
 def date_lookup(facts: DataFrame, date_col: str, cal: DataFrame, out: str) -> DataFrame:
     """Swap a date for its calendar Date_key; dates outside the calendar drop the row."""
-    days = bounded(cal.select(F.col("Full_date").alias("__c_day"), F.col("Date_key").alias(out)))
+    days = cal.select(F.col("Full_date").alias("__c_day"), F.col("Date_key").alias(out))
     return facts.join(days, facts[date_col] == days["__c_day"]).drop("__c_day")
 
 

@@ -5,10 +5,10 @@ aggregations: their running state lives in the query's checkpoint, so it
 survives restarts, and a late row updates the day it belongs to. Each batch's
 complete result is published as a new version of the output table.
 
-The watermark job keeps an explicit high-water mark of departure time in the
-store: rows departing more than the allowed lateness before the latest
-departure seen in earlier batches are diverted to a late-rows table; the rest
-are added to the per-day counts.
+The watermark job keeps the latest arrival of earlier batches in the store. Legs
+that departed more than the allowed lateness before it are diverted to a
+late-rows table; the rest are added to the per-day counts. A leg that lands
+before it departs is never late.
 """
 
 from __future__ import annotations
@@ -92,7 +92,8 @@ def late_legs_watermark(spark: SparkSession, landing_dir: str, target_dir: str,
             late_cond = F.lit(False)
         else:
             bound = high - dt.timedelta(days=allowed_lateness_days)
-            late_cond = F.col("departure_date") < F.lit(bound)
+            late_cond = F.coalesce((F.col("departure_date") < F.lit(bound))
+                                   & (F.col("departure_date") < F.to_date("received_at")), F.lit(False))
         b.append("answers", "LATE_LEGS", lambda: rows.where(late_cond))
         on_time = rows.where(~late_cond).groupBy("departure_date").agg(
             F.count(F.lit(1)).alias("legs"))
@@ -100,7 +101,8 @@ def late_legs_watermark(spark: SparkSession, landing_dir: str, target_dir: str,
         previous = spark.read.parquet(earlier[-1].path) if earlier else None
         merged = on_time if previous is None else previous.unionByName(on_time).groupBy(
             "departure_date").agg(F.sum("legs").cast("long").alias("legs"))
-        b.append("answers", "HIGH_WATER", lambda: rows.agg(F.max("departure_date").alias("high_water")))
+        b.append("answers", "HIGH_WATER", lambda: rows.agg(
+            F.to_date(F.max("received_at")).alias("high_water")))
         b.table("answers", "DAY_COUNTS", lambda: merged)
 
     stream = landing_stream(spark, landing_dir, schemas.FLIGHT_LEGS, files_per_batch)

@@ -34,13 +34,16 @@ def dedupe_stream(spark: SparkSession, landing_dir: str, target_dir: str,
     store = TableStore(spark, target_dir)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
+        if batch.isEmpty():
+            return
         b = Build(store, BUILD, run=epoch_tag(epoch_id))
         firsts = batch.groupBy(*LEG_CONTENT).agg(F.min("received_at").alias("received_at"))
         firsts = firsts.withColumn("__h", _content_hash())
         if store.has(BUILD, "LEGS"):
             earliest = batch.agg(F.min("received_at")).collect()[0][0]
-            seen = store.read(BUILD, "LEGS").where(
-                F.col("received_at") >= F.lit(earliest - RETENTION).cast("timestamp_ntz"))
+            seen = store.read(BUILD, "LEGS")
+            if earliest is not None:
+                seen = seen.where(F.col("received_at") >= F.lit(earliest - RETENTION).cast("timestamp_ntz"))
             s = seen.select("__h", *[F.col(c).alias(f"__s_{c}") for c in LEG_CONTENT])
             same = reduce(lambda a, c: a & firsts[c].eqNullSafe(s[f"__s_{c}"]), LEG_CONTENT,
                           firsts["__h"] == s["__h"])

@@ -3,10 +3,12 @@
 import datetime as dt
 import tempfile
 
+import pytest
 from hand_fixture import ARRIVED, FLIGHTS, STAYS
 from skyledger import schemas
 from skyledger.plans import quality
 from skyledger.plans.normalize import flight_rows
+from skyledger.sources.store import TableStore
 from skyledger.streaming import aggregates, dedupe, ingest
 from skyledger.testing.compare import normalise
 
@@ -81,3 +83,46 @@ def test_stay_ingest_grows_hotel_list(spark):
     out = ingest.ingest_stays(spark, landing, target).collect()
     assert sorted((r.travel_id, r.hotel_name, r.hotel_place) for r in out) == sorted(
         (r[0], r[2], r[3]) for r in STAYS)
+
+
+def test_dedupe_stream_skips_files_without_rows(spark):
+    landing = tempfile.mkdtemp()
+    first, second, _ = legs_batches()
+    land(spark, landing, [first, [], second], schemas.FLIGHT_LEGS)
+    got = normalise(tuple(r) for r in dedupe.dedupe_stream(spark, landing, tempfile.mkdtemp()).collect())
+    both = spark.createDataFrame(first + second, schemas.FLIGHT_LEGS)
+    assert got == normalise(tuple(r) for r in quality.dedupe_redelivered_legs(both).collect())
+
+
+def test_counts_survive_a_stop_between_writing_and_recording(spark, monkeypatch):
+    landing, target = tempfile.mkdtemp(), tempfile.mkdtemp()
+    land(spark, landing, legs_batches(), schemas.FLIGHT_LEGS)
+    record, calls = TableStore._record, []
+
+    def stop_once(*args):
+        calls.append(1)
+        if len(calls) == 2:
+            raise OSError("stopped for the test")
+        record(*args)
+
+    monkeypatch.setattr(TableStore, "_record", stop_once)
+    with pytest.raises(Exception, match="stopped for the test"):
+        aggregates.destination_counts(spark, landing, target)
+    got = normalise(tuple(r) for r in aggregates.destination_counts(spark, landing, target).collect())
+    whole = aggregates.destination_counts(spark, landing, tempfile.mkdtemp())
+    assert got == normalise(tuple(r) for r in whole.collect())
+
+
+def test_only_legs_that_land_long_after_departure_are_late(spark):
+    """Made-up legs: departure day, days after the first arrival at which they land."""
+    def leg(day, landed):
+        return (1, 1, "East", "North", "economic", 1.0, 1.0, 1.0, "AirA", day, ARRIVED + landed * DAY)
+
+    future = (ARRIVED + 300 * DAY).strftime("%-m/%-d/%Y")
+    past = (ARRIVED - 60 * DAY).strftime("%-m/%-d/%Y")
+    soon = (ARRIVED + 5 * DAY).strftime("%-m/%-d/%Y")
+    landing = tempfile.mkdtemp()
+    land(spark, landing, [[leg(future, 0)], [leg(past, 1), leg(soon, 2)]], schemas.FLIGHT_LEGS)
+    rows = aggregates.late_legs_watermark(spark, landing, tempfile.mkdtemp()).collect()
+    assert sorted((r.departure_date, r.legs, r.late_legs) for r in rows) == [
+        ((ARRIVED - 60 * DAY).date(), 0, 1), ((ARRIVED + 5 * DAY).date(), 1, 0), ((ARRIVED + 300 * DAY).date(), 1, 0)]
