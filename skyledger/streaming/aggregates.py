@@ -7,8 +7,8 @@ complete result is published as a new version of the output table.
 
 The watermark job keeps the latest arrival of earlier batches in the store. Legs
 that departed more than the allowed lateness before it are diverted to a
-late-rows table; the rest are added to the per-day counts. A leg that lands
-before it departs is never late.
+late-rows table; the rest are added to the per-day counts. A leg that lands on or
+before its departure day is never late.
 """
 
 from __future__ import annotations
