@@ -9,7 +9,8 @@ from skyledger.session import materialize
 
 
 def _minimum(links: DataFrame) -> DataFrame:
-    return links.groupBy("a").agg(F.min("b").alias("low"))
+    """Each id's smallest neighbour, written: a join can split hot ids only if it shuffles both its sides."""
+    return materialize(links.groupBy("a").agg(F.min("b").alias("low")), "minima")
 
 
 def _fingerprint(links: DataFrame) -> tuple:
@@ -37,8 +38,8 @@ def components(links: DataFrame) -> DataFrame:
     seen = _fingerprint(links)
     while seen[0]:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = (both.join(_minimum(both), "a").where("b > a")
-                 .select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct())
+        large = materialize(both.join(_minimum(both), "a").where("b > a")
+                            .select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct(), "links")
         low = _minimum(large)
         small = (large.join(low, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .union(low.select("a", F.col("low").alias("b"))).distinct())

@@ -107,7 +107,8 @@ def fuzzy_links(docs: DataFrame, least: float, size: int, bands: int, rows: int,
                 keys = band_keys(lines, size, bands, rows)
                 yield pd.DataFrame({"key": keys.view(np.int64).ravel(), "line": np.repeat(ids, bands)})
 
-    found = texts.mapInPandas(signatures, "key long, line long")
+    # Written, as signatures cost more than reading them twice.
+    found = materialize(texts.mapInPandas(signatures, "key long, line long"), "line-signatures")
     shared = found.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high")
     members = materialize(found.join(shared.select("key"), "key").distinct(), "line-bands")
     # A long list is dealt into blocks, and every two blocks are compared.
@@ -185,7 +186,8 @@ def line_classes(docs: DataFrame, least: float = 0.8, size: int = 8, bands: int
     classed = (lines.join(classes, "node", "left")
                .select("doc_id", "line", F.coalesce("component", "node").alias("class")))
     classed = materialize(classed, "line-classes")
-    first = classed.groupBy("class").agg(F.min(F.struct("doc_id", "line")).alias("first"))
+    # Written, so that the join shuffles both sides and can split the class of a very common line.
+    first = materialize(classed.groupBy("class").agg(F.min(F.struct("doc_id", "line")).alias("first")), "first-lines")
     return classed.join(first, "class").select(
         "doc_id", "line", F.col("first.doc_id").alias("class_doc_id"), F.col("first.line").alias("class_line"),
         ((F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.line") == F.col("line"))).alias("kept"))

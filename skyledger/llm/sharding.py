@@ -54,7 +54,8 @@ def shard_documents(docs: DataFrame, shards: int = 16, keep: tuple[str, ...] = (
     ``docs`` needs ``doc_id`` (unique) and ``text``; of its other columns, those
     named in ``keep`` are passed along. Also returns ``size``, the text's UTF-8
     bytes plus one (null text: one). Documents with equal texts are one
-    indivisible group, null and empty texts alike. No documents give no rows. Shard sizes are as equal as the largest group allows.
+    indivisible group, null and empty texts alike. No documents give no rows.
+    Shard sizes are as equal as the largest group allows.
 
     Groups above a small share of a shard are placed one by one; all others are
     first joined by hash into at most ``BUNDLES_PER_SHARD`` bundles a shard. So
@@ -65,7 +66,7 @@ def shard_documents(docs: DataFrame, shards: int = 16, keep: tuple[str, ...] = (
                         F.md5(text.cast("binary")).alias("text_hash"))
     bundles = shards * BUNDLES_PER_SHARD
     bundle = F.pmod(F.xxhash64("text_hash"), F.lit(bundles))
-    groups = materialize(sized.select("text_hash", "size").groupBy("text_hash").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("n")),
+    groups = materialize(sized.groupBy("text_hash").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("n")),
                          "groups")
     total, rows = groups.agg(F.coalesce(F.sum("bytes"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
     large = F.col("bytes") > total // bundles  # at most as many groups as bundles
