@@ -1,21 +1,23 @@
 """Ready-to-run jobs: each takes a session and the folder holding the raw feeds.
 
 ``<source_dir>`` holds ``travellers.parquet``, ``flight_legs.parquet`` and
-``hotel_stays.parquet``. Every job returns a DataFrame. The relational layer and
-the warehouse are built once per session and source folder and kept as files in
-the shared checkpoint folder, so a series of questions over the same feeds
-reuses one build instead of repeating it.
+``hotel_stays.parquet``. Every job returns a DataFrame. Relational tables and
+dimensions are built from just the feeds they need. For facts and questions, the
+relational layer and the warehouse are built once per session and source folder
+and kept as files in the shared checkpoint folder, so a series of questions over
+the same feeds reuses one build instead of repeating it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from skyledger.plans import questions, quality
-from skyledger.plans.normalize import Relational, normalize
+from skyledger.plans import normalize, questions, quality
+from skyledger.plans import warehouse as tables
+from skyledger.plans.normalize import Relational
 from skyledger.plans.warehouse import DEFAULT_LOAD_TS, Warehouse, build_warehouse
 from skyledger.session import materialize, run_concurrently
-from skyledger.sources.raw import RawFeeds, read_raw
+from skyledger.sources.raw import RawFeeds, read_one, read_raw
 
 _RELATIONAL: dict[tuple, Relational] = {}
 _WAREHOUSE: dict[tuple, Warehouse] = {}
@@ -35,7 +37,7 @@ def relational(spark: SparkSession, source_dir: str) -> Relational:
     """The relational layer of ``source_dir``, built once per session."""
     key = (spark.sparkContext.applicationId, source_dir)
     if key not in _RELATIONAL:
-        rel = normalize(raw(spark, source_dir))
+        rel = normalize.normalize(raw(spark, source_dir))
         built = run_concurrently({
             "users": lambda: materialize(rel.users, "users"),
             "travels": lambda: materialize(rel.travels, "travels"),
@@ -57,44 +59,75 @@ def warehouse(spark: SparkSession, source_dir: str, load_ts: str = DEFAULT_LOAD_
     return _WAREHOUSE[key]
 
 
-# Relational layer.
+# Relational layer. Each table is built from the feeds it needs, and from no other.
 
-def norm_users(spark, source_dir): return relational(spark, source_dir).users
-def norm_hotels(spark, source_dir): return relational(spark, source_dir).hotels
-def norm_travels(spark, source_dir): return relational(spark, source_dir).travels
-def norm_flights(spark, source_dir): return relational(spark, source_dir).flights
-def norm_stays(spark, source_dir): return relational(spark, source_dir).hotels_stays
-def raw_validation_quarantine(spark, source_dir): return relational(spark, source_dir).quarantine
+def norm_users(spark, source_dir):
+    return normalize.norm_users(read_one(spark, source_dir, "travellers"))
 
 
-# Warehouse tables.
+def norm_hotels(spark, source_dir):
+    return normalize.norm_hotels(read_one(spark, source_dir, "hotel_stays"))
+
+
+def norm_travels(spark, source_dir):
+    return normalize.norm_travels(read_one(spark, source_dir, "flight_legs"),
+                                  read_one(spark, source_dir, "hotel_stays"))
+
+
+def norm_flights(spark, source_dir):
+    """FLIGHTS; legs with a malformed date are written to a quarantine table."""
+    legs = read_one(spark, source_dir, "flight_legs")
+    materialize(normalize.malformed_rows(legs, "flight_legs"), "quarantine-flights")
+    return normalize.norm_flights(legs)
+
+
+def norm_stays(spark, source_dir):
+    """HOTELS_STAYS; stays with a malformed date are written to a quarantine table."""
+    stays = read_one(spark, source_dir, "hotel_stays")
+    materialize(normalize.malformed_rows(stays, "hotel_stays"), "quarantine-stays")
+    return normalize.norm_stays(stays, normalize.norm_hotels(stays))
+
+
+def raw_validation_quarantine(spark, source_dir):
+    """Write legs and stays with a malformed date to a quarantine table, and return it."""
+    return materialize(normalize.quarantine(read_one(spark, source_dir, "flight_legs"),
+                                            read_one(spark, source_dir, "hotel_stays")), "quarantine")
+
+
+# Warehouse tables. Dimensions come straight from the feeds; facts need the whole warehouse.
+
+def _flights(spark, source_dir):
+    """Valid flight legs without ids, which no dimension needs."""
+    return normalize.flight_rows(read_one(spark, source_dir, "flight_legs"))
+
 
 def time_dim(spark, source_dir, load_ts=DEFAULT_LOAD_TS):
-    return warehouse(spark, source_dir, load_ts).time_dim
+    return tables.time_dim(_flights(spark, source_dir), load_ts)
 
 
 def time_dim_all_sources(spark, source_dir, load_ts=DEFAULT_LOAD_TS):
-    return warehouse(spark, source_dir, load_ts, calendar_bounds="all").time_dim
+    stays = normalize.stay_days(read_one(spark, source_dir, "hotel_stays"))
+    return tables.time_dim_all_sources(_flights(spark, source_dir), stays, load_ts)
 
 
 def hotels_dim(spark, source_dir, load_ts=DEFAULT_LOAD_TS):
-    return warehouse(spark, source_dir, load_ts).hotels_dim
+    return tables.hotels_dim(norm_hotels(spark, source_dir), load_ts)
 
 
 def users_dim(spark, source_dir, load_ts=DEFAULT_LOAD_TS):
-    return warehouse(spark, source_dir, load_ts).users_dim
+    return tables.users_dim(norm_users(spark, source_dir), load_ts)
 
 
 def airports_dim(spark, source_dir, load_ts=DEFAULT_LOAD_TS):
-    return warehouse(spark, source_dir, load_ts).airports_dim
+    return tables.airports_dim(_flights(spark, source_dir), load_ts)
 
 
 def flight_type_dim(spark, source_dir, load_ts=DEFAULT_LOAD_TS):
-    return warehouse(spark, source_dir, load_ts).flight_type_dim
+    return tables.flight_type_dim(_flights(spark, source_dir), load_ts)
 
 
 def agency_dim(spark, source_dir, load_ts=DEFAULT_LOAD_TS):
-    return warehouse(spark, source_dir, load_ts).agency_dim
+    return tables.agency_dim(_flights(spark, source_dir), load_ts)
 
 
 def stays_facts(spark, source_dir, load_ts=DEFAULT_LOAD_TS):

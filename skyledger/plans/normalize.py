@@ -74,6 +74,11 @@ def norm_flights(flight_legs: DataFrame) -> DataFrame:
         "price", "time_", "distance")
 
 
+def stay_days(hotel_stays: DataFrame) -> DataFrame:
+    """Check-in dates of the stays that HOTELS_STAYS keeps."""
+    return hotel_stays.where(~is_malformed("date")).select(parse_mdy("date").alias("check_in"))
+
+
 def stay_rows(hotel_stays: DataFrame, hotels: DataFrame) -> DataFrame:
     """Stays in relational shape, without ids, hotel text replaced by the hotel id."""
     valid = hotel_stays.where(~is_malformed("date"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.operators.keys import ascending, with_dense_key
+from skyledger.session import materialize
 from skyledger.sources.csv import read_csv, write_csv
 from skyledger.sources.raw import read_raw
 
@@ -14,7 +14,7 @@ from skyledger.sources.raw import read_raw
 def csv_round_trip(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
     """(table_name, column_name, rows, same) for every column of the three raw feeds.
 
-    Each row carries a dense row key through the files, so the comparison is a
+    Each row carries a row id through the files, so the comparison is a
     key join rather than a positional one; an empty string read back as null
     counts as equal, as the CSV format cannot tell them apart.
     """
@@ -22,7 +22,8 @@ def csv_round_trip(spark: SparkSession, source_dir: str, target_dir: str) -> Dat
     out = None
     for name, declared in schemas.RAW.items():
         df = getattr(raw, name)
-        keyed = with_dense_key(df, ascending(*df.columns), "__row", f"csv-{name}")
+        # Any row id will do to pair the rows again, once it is written.
+        keyed = materialize(df.withColumn("__row", F.monotonically_increasing_id()), f"csv-{name}")
         path = f"{target_dir.rstrip('/')}/{name}"
         write_csv(keyed, path)
         back_schema = schemas.struct(", ".join(

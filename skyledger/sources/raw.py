@@ -44,10 +44,11 @@ class RawFeeds:
     hotel_stays: DataFrame
 
 
+def read_one(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """One feed from ``<source_dir>/<name>.parquet``; the others need not exist."""
+    return read_feed(spark, f"{source_dir.rstrip('/')}/{name}.parquet", schemas.RAW[name], name)
+
+
 def read_raw(spark: SparkSession, source_dir: str) -> RawFeeds:
     """The three feeds from ``<source_dir>/<table>.parquet``."""
-    base = source_dir.rstrip("/")
-    return RawFeeds(**{
-        name: read_feed(spark, f"{base}/{name}.parquet", declared, name)
-        for name, declared in schemas.RAW.items()
-    })
+    return RawFeeds(**{name: read_one(spark, source_dir, name) for name in schemas.RAW})
