@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -30,6 +31,18 @@ sharing sidebar social sponsor sponsored subscribe subscription toolbar widget""
 MAX_DEPTH = 256
 CONTENT = frozenset(("article", "main"))
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+# End tags may be left out: which open elements a start tag ends, and the elements that shield those around them.
+_FRAMES = ("ul", "ol", "table", "div", "article", "section")
+ENDS = {
+    **dict.fromkeys(("p", *HEADINGS), (("p",), _FRAMES)),
+    "li": (("li",), _FRAMES),
+    **dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl", "table"))),
+    "option": (("option",), ("select", "datalist", "optgroup")),
+    "optgroup": (("option", "optgroup"), ("select",)),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), (("caption", "thead", "tbody", "tfoot", "tr"), ("table",))),
+    "tr": (("caption", "tr"), ("table",)),
+    **dict.fromkeys(("td", "th"), (("td", "th"), ("table", "tr"))),
+}
 # A tag that the end of the page cuts off.
 _CUT_TAG = re.compile(r"<[/!?a-zA-Z][^<>]*\Z")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
@@ -64,6 +77,7 @@ class PageReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.use_marks = use_marks
         self.open: list[Element] = [Element("", (), False)]
+        self.places: dict[str, list[int]] = defaultdict(list)  # of each tag: its indexes in open
         self.count = 0
         self.links = 0
         self.blocks: list[Block] = []
@@ -78,7 +92,7 @@ class PageReader(HTMLParser):
     def _drops(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in DROPPED:
             return True
-        inside = any(e.tag in CONTENT for e in self.open)
+        inside = any(self.places[t] for t in CONTENT)
         if tag == "header" and not inside:
             return True
         if not self.use_marks or tag in ("html", "body", *CONTENT):
@@ -93,12 +107,15 @@ class PageReader(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         block = tag in BLOCKS
-        if block and tag in ("p", "li", *HEADINGS):  # a new one ends an open one
-            self._close("p" if tag != "li" else "li", stop=("ul", "ol", "table", "div", "article", "section"))
+        if tag in ENDS:
+            ended, shields = ENDS[tag]
+            shield = max(self._last(t) for t in shields)
+            self._close(min((i for t in ended if (i := self._last(t)) > shield), default=0))
         self.count += 1
         if tag not in VOID:
             top = self.open[-1]
             deeper = block and len(top.path) < MAX_DEPTH
+            self.places[tag].append(len(self.open))
             self.open.append(Element(tag, (*top.path, self.count) if deeper else top.path,
                                      top.dropped or self._drops(tag, attrs)))
             self.links += tag == "a"
@@ -113,18 +130,23 @@ class PageReader(HTMLParser):
         if tag not in VOID:
             self.handle_endtag(tag)
 
-    def _close(self, tag: str, stop: tuple[str, ...] = ()) -> bool:
-        for i in range(len(self.open) - 1, max(0, len(self.open) - 200), -1):
-            if self.open[i].tag == tag:
-                self.links -= sum(e.tag == "a" for e in self.open[i:])
-                del self.open[i:]
-                return True
-            if self.open[i].tag in stop:
-                return False
-        return False
+    def _last(self, tag: str) -> int:
+        """Where the innermost open element of this tag is; 0 if there is none."""
+        places = self.places.get(tag)
+        return places[-1] if places else 0
+
+    def _close(self, place: int) -> bool:
+        """End the open element at ``place`` and all inside it; 0 is none."""
+        if not place:
+            return False
+        for element in self.open[place:]:
+            self.places[element.tag].pop()
+            self.links -= element.tag == "a"
+        del self.open[place:]
+        return True
 
     def handle_endtag(self, tag):
-        closed = self._close(tag)
+        closed = self._close(self._last(tag))
         if closed and (tag in BLOCKS or self.open[-1].dropped != self.blocks[-1].dropped):
             self._new_block()
         self.blocks[-1].tags += 1

@@ -1,4 +1,4 @@
-from skyledger.llm.main_text import extract_main_text, main_text
+from skyledger.llm.main_text import PageReader, extract_main_text, main_text
 
 # A page made up for this test, with everything an article page has around its text.
 PAGE = """<!doctype html><html><head><title>Site | Tea</title><style>p{color:red}</style>
@@ -32,6 +32,17 @@ def test_broken_and_empty_pages():
     assert main_text(deep) == ("word " * 50_000).strip()
 
 
+def test_elements_without_end_tags():
+    article = "<article><p>One two three four five</p><p>six seven eight nine ten</p></article>"
+    text = "One two three four five\nsix seven eight nine ten"
+    for form in ("<select>" + "<option>Country" * 300 + "</select>", "<select>" + "<span>x" * 300 + "</select>",
+                 "<dl>" + "<dt>a<dd>b" * 300 + "</dl>", "<table>" + "<tr><th>a<td>b" * 300 + "</table>"):
+        assert main_text(f"<form>{form}</form>{article}") == text
+    reader = PageReader()
+    reader.feed("<table><thead><tr><th>a<tbody>" + "<tr><td>b<table><tr><td>c</table><td>d" * 3 + "<select><option>e<option>f")
+    assert [e.tag for e in reader.open] == ["", "table", "tbody", "tr", "td", "select", "option"]
+
+
 def test_table_keeps_every_row(spark):
     rows = [(1, "u", PAGE, "x"), (1, "u", PAGE, "x"), (2, None, None, None), (3, "v", "", "")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
