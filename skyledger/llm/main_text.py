@@ -8,6 +8,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -80,6 +81,7 @@ class PageReader(HTMLParser):
         self.places: dict[str, list[int]] = defaultdict(list)  # of each tag: its indexes in open
         self.count = 0
         self.links = 0
+        self.content: dict[int, str] = {}  # article and main elements by number
         self.blocks: list[Block] = []
         self._new_block()
 
@@ -112,6 +114,8 @@ class PageReader(HTMLParser):
             shield = max(self._last(t) for t in shields)
             self._close(min((i for t in ended if (i := self._last(t)) > shield), default=0))
         self.count += 1
+        if tag in CONTENT:
+            self.content[self.count] = tag
         if tag not in VOID:
             top = self.open[-1]
             deeper = block and len(top.path) < MAX_DEPTH
@@ -172,8 +176,9 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     Blocks inside menus, forms, notices and the like are set aside. For every
     other block, the characters outside links per tag are smoothed over its
     neighbours; blocks above the page's standard deviation form the dense
-    cluster. The smallest element around most of that cluster is the article, and
-    all its blocks are kept, short paragraphs and headings included.
+    cluster. The article is the article or main element around most of that cluster,
+    or without one the smallest element around the whole cluster. All its blocks are
+    kept, short paragraphs and headings included.
     """
     # A page whose outermost element is marked like a menu is read again without the marks.
     return _main_text(html, sigma, True) or _main_text(html, sigma, False) if html else ""
@@ -198,8 +203,14 @@ def _main_text(html: str, sigma: float, use_marks: bool) -> str:
                 held[b.path[:depth]] = held.get(b.path[:depth], 0.0) + w
     most = 0.75 * weight.sum()
     region = max((path for path, w in held.items() if w >= most), key=len)
-    if len(blocks) > 1 and sum(b.path[:len(region)] == region for b, _ in blocks) == 1:
-        region = region[:-1]  # one long paragraph: take its neighbours too
+    named = {reader.content[number]: depth for depth, number in reversed([*enumerate(region, 1)])
+             if number in reader.content}
+    if named:  # the outermost article, as one inside it is a part of it
+        region = region[:named.get("article") or named["main"]]
+    else:
+        region = commonprefix([b.path for (b, _), w in zip(blocks, weight) if w])
+        if len(blocks) > 1 and sum(b.path[:len(region)] == region for b, _ in blocks) == 1:
+            region = region[:-1]  # one long paragraph: take its neighbours too
     return "\n".join(t for b, t in blocks if b.path[:len(region)] == region)
 
 

@@ -43,6 +43,21 @@ def test_elements_without_end_tags():
     assert [e.tag for e in reader.open] == ["", "table", "tbody", "tr", "td", "select", "option"]
 
 
+def test_whole_article_around_its_longest_part():
+    long = "Many words of one long part of the article, which go on and on, line after line."
+    items = [f"{i} {long}" for i in range(20)]
+    inner = "<ul>" + "".join(f"<li>{x}" for x in items) + "</ul>"
+    article = f"<h1>Title</h1><p>A short introduction.</p>{inner}<p>End.</p>"
+    text = "\n".join(["Title", "A short introduction.", *items, "End."])
+    for page in (f"<article>{article}</article>", f"<main><div>{article}</div></main>",
+                 f"<main><p>Not this.</p><article><section>{article}</section></article></main>",
+                 f"<article><h1>Title</h1><p>A short introduction.</p><article>{inner}</article><p>End.</p></article>"):
+        assert main_text(f"<div><a>Home</a></div>{page}") == text
+    sections = [long + " First.", *items, long + " Last."]
+    page = f"<section><p>{sections[0]}</p></section><section>{inner}</section><section><p>{sections[-1]}</p></section>"
+    assert main_text(f"<div><a>Home</a></div><div>{page}</div>") == "\n".join(sections)
+
+
 def test_table_keeps_every_row(spark):
     rows = [(1, "u", PAGE, "x"), (1, "u", PAGE, "x"), (2, None, None, None), (3, "v", "", "")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
