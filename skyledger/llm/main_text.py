@@ -31,6 +31,7 @@ sharing sidebar social sponsor sponsored subscribe subscription toolbar widget""
 # Elements nested deeper than this count as parts of their ancestor; their text is kept.
 MAX_DEPTH = 256
 CONTENT = frozenset(("article", "main"))
+UNMARKED = frozenset(("html", "body", *CONTENT))
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 # End tags may be left out: which open elements a start tag ends, and the elements that shield those around them.
 _FRAMES = ("ul", "ol", "table", "div", "article", "section")
@@ -51,10 +52,11 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 
 @dataclass
 class Element:
-    """An open element. ``path`` numbers it and its ancestors."""
+    """An open element. ``path`` numbers it and its ancestors; ``mark`` is the innermost marked one."""
     tag: str
     path: tuple[int, ...]
     dropped: bool
+    mark: int = 0
 
 
 @dataclass
@@ -62,6 +64,7 @@ class Block:
     """A line of the page: the text between two block borders, and the tags inside it."""
     path: tuple[int, ...]
     dropped: bool
+    mark: int
     parts: list[str] = field(default_factory=list)
     tags: int = 0
     linked: int = 0
@@ -82,6 +85,7 @@ class PageReader(HTMLParser):
         self.count = 0
         self.links = 0
         self.content: dict[int, str] = {}  # article and main elements by number
+        self.marks: list[tuple[int, tuple[int, ...]]] = [(0, ())]  # marked elements: the marked one around it, path
         self.blocks: list[Block] = []
         self._new_block()
 
@@ -89,7 +93,7 @@ class PageReader(HTMLParser):
         top = self.open[-1]
         if self.blocks and not self.blocks[-1].parts:
             self.blocks.pop()
-        self.blocks.append(Block(top.path, top.dropped, heading=top.tag in HEADINGS))
+        self.blocks.append(Block(top.path, top.dropped, top.mark, heading=top.tag in HEADINGS))
 
     def _drops(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in DROPPED:
@@ -97,15 +101,18 @@ class PageReader(HTMLParser):
         inside = any(self.places[t] for t in CONTENT)
         if tag == "header" and not inside:
             return True
-        if not self.use_marks or tag in ("html", "body", *CONTENT):
-            return False
-        for name, value in attrs:
-            if name == "hidden" or (name == "aria-hidden" and value == "true"):
-                return True
-            if name in ("class", "id", "role") and value and \
-                    any(w.lower() in MARKS for w in _WORD.findall(value)):
-                return True
-        return False
+        return self.use_marks and tag not in UNMARKED and any(
+            name == "hidden" or (name == "aria-hidden" and value == "true") for name, value in attrs)
+
+    def _marked(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        return self.use_marks and tag not in UNMARKED and any(
+            name in ("class", "id", "role") and value and any(w.lower() in MARKS for w in _WORD.findall(value))
+            for name, value in attrs)
+
+    def _borders(self) -> bool:
+        """Whether the open element is set aside otherwise than the last block."""
+        top, last = self.open[-1], self.blocks[-1]
+        return (top.dropped, top.mark) != (last.dropped, last.mark)
 
     def handle_starttag(self, tag, attrs):
         block = tag in BLOCKS
@@ -119,11 +126,15 @@ class PageReader(HTMLParser):
         if tag not in VOID:
             top = self.open[-1]
             deeper = block and len(top.path) < MAX_DEPTH
+            path = (*top.path, self.count) if deeper else top.path
+            dropped, mark = top.dropped or self._drops(tag, attrs), top.mark
+            if not dropped and self._marked(tag, attrs):
+                self.marks.append((mark, path))
+                mark = len(self.marks) - 1
             self.places[tag].append(len(self.open))
-            self.open.append(Element(tag, (*top.path, self.count) if deeper else top.path,
-                                     top.dropped or self._drops(tag, attrs)))
+            self.open.append(Element(tag, path, dropped, mark))
             self.links += tag == "a"
-        if block or self.open[-1].dropped != self.blocks[-1].dropped:
+        if block or self._borders():
             self._new_block()
         elif tag == "br":
             self.blocks[-1].parts.append(" ")
@@ -151,7 +162,7 @@ class PageReader(HTMLParser):
 
     def handle_endtag(self, tag):
         closed = self._close(self._last(tag))
-        if closed and (tag in BLOCKS or self.open[-1].dropped != self.blocks[-1].dropped):
+        if closed and (tag in BLOCKS or self._borders()):
             self._new_block()
         self.blocks[-1].tags += 1
 
@@ -170,17 +181,52 @@ def smoothed(ratios: np.ndarray, sigma: float) -> np.ndarray:
     return full / np.convolve(np.ones(len(ratios)), kernel)[reach:reach + len(ratios)]
 
 
+def dense_weights(blocks: list[tuple[Block, str]], sigma: float) -> np.ndarray:
+    """The text density of the blocks in the dense cluster, and 0 for all others."""
+    ratios = np.array([max(0, len(t) - b.linked) / max(1, b.tags) for b, t in blocks])
+    smooth = smoothed(ratios, sigma)
+    return np.where(smooth >= min(smooth.std(), smooth.max()), ratios, 0.0)
+
+
+def without_marked(reader: PageReader, blocks: list[tuple[Block, str]], sigma: float) -> list[tuple[Block, str]]:
+    """Leave out marked elements, but not one that holds most of the page's dense text.
+
+    Adverts and reader comments can be longer than the article beside them. So such a
+    one is left out if the page has a single article or main element beside it, or
+    several with a quarter of the dense text.
+    """
+    own: list[list[tuple[Block, float]]] = [[] for _ in reader.marks]
+    for (b, _), w in zip(blocks, dense_weights(blocks, sigma)):
+        own[b.mark].append((b, w))
+    held = [sum(w for _, w in inside) for inside in own]
+    for mark in range(len(held) - 1, 0, -1):
+        held[reader.marks[mark][0]] += held[mark]
+    kept = [True]
+    for (around, path), weight in zip(reader.marks[1:], held[1:]):
+        stays = kept[around] and weight > held[0] / 2
+        if stays:
+            beside: dict[int, float] = defaultdict(float)
+            for b, w in own[around]:
+                apart = b.path[len(commonprefix([b.path, path])):]
+                if article := next((n for n in apart if n in reader.content), None):
+                    beside[article] += w
+            stays = len(beside) != 1 and sum(beside.values()) < held[0] / 4
+        kept.append(stays)
+    return [(b, t) for b, t in blocks if kept[b.mark]]
+
+
 def main_text(html: str | None, sigma: float = 1.0) -> str:
     """The article of a page, one line per block; empty if there is none.
 
-    Blocks inside menus, forms, notices and the like are set aside. For every
+    Blocks inside menus, forms, notices and the like are set aside, unless an element
+    that is only named like one holds most of the page's dense text. For every
     other block, the characters outside links per tag are smoothed over its
     neighbours; blocks above the page's standard deviation form the dense
     cluster. The article is the article or main element around most of that cluster,
     or without one the smallest element around the whole cluster. All its blocks are
     kept, short paragraphs and headings included.
     """
-    # A page whose outermost element is marked like a menu is read again without the marks.
+    # A page of which nothing is left is read again without looking at marks and hidden elements.
     return _main_text(html, sigma, True) or _main_text(html, sigma, False) if html else ""
 
 
@@ -189,11 +235,11 @@ def _main_text(html: str, sigma: float, use_marks: bool) -> str:
     reader.feed(_CUT_TAG.sub("", html))
     reader.close()
     blocks = [(b, t) for b in reader.blocks if not b.dropped and (t := b.text())]
+    if blocks and len(reader.marks) > 1:
+        blocks = without_marked(reader, blocks, sigma)
     if not blocks:
         return ""
-    ratios = np.array([max(0, len(t) - b.linked) / max(1, b.tags) for b, t in blocks])
-    smooth = smoothed(ratios, sigma)
-    weight = np.where(smooth >= min(smooth.std(), smooth.max()), ratios, 0.0)
+    weight = dense_weights(blocks, sigma)
     if not weight.sum():
         return ""
     held: dict[tuple[int, ...], float] = {}

@@ -58,6 +58,20 @@ def test_whole_article_around_its_longest_part():
     assert main_text(f"<div><a>Home</a></div><div>{page}</div>") == "\n".join(sections)
 
 
+def test_names_do_not_drop_most_of_the_page():
+    lines = [f"{i} Many words of the article, which go on and on, line after line." for i in range(8)]
+    body = "".join(f"<p>{x}</p>" for x in lines)
+    advert = '<div class="ad"><p>Buy our kettle now, it is the best kettle that money can buy!</p></div>'
+    for name in ("content has-sidebar", "post comments-open"):
+        page = f'<h1>Title of the page</h1><div class="{name}">{body}{advert}</div>{advert}'
+        assert main_text(page) == "\n".join(["Title of the page", *lines])
+    comments = '<section id="comments">' + "<p>I tried this and it was really very good, thank you!</p>" * 12 + "</section>"
+    assert main_text(f'<div class="with-menu"><article>{body}</article>{comments}</div>') == "\n".join(lines)
+    assert main_text(f"{advert}<article><h1>Short</h1><p>News.</p></article>") == "Short\nNews."
+    cards = "<article><p>Another story.</p></article>" * 2
+    assert "\n".join(lines) in main_text(f'{cards}<div class="content has-sidebar">{body}</div>')
+
+
 def test_table_keeps_every_row(spark):
     rows = [(1, "u", PAGE, "x"), (1, "u", PAGE, "x"), (2, None, None, None), (3, "v", "", "")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
