@@ -9,7 +9,6 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skyledger.llm.hashing import Words, chunked, window_hashes
 from skyledger.session import materialize
@@ -28,28 +27,25 @@ class Passages:
     item: list[int]
     words: list[np.ndarray]
     grams: np.ndarray  # distinct n-gram hashes, sorted
-    places: list[tuple[np.ndarray, np.ndarray]]  # of each passage: indexes into grams, positions
-
-    def lookup(self, wanted: np.ndarray) -> GramTable:
-        return GramTable(self.grams[wanted], wanted)
+    places: list[tuple[np.ndarray, np.ndarray]]  # of each passage: indexes into grams, first and last positions
 
 
 class GramTable:
     """Finds known n-grams among many; a bit table first turns most others away."""
 
-    def __init__(self, grams: np.ndarray, numbers: np.ndarray):
-        self.grams, self.numbers = grams, numbers
+    def __init__(self, grams: np.ndarray):
+        self.grams = grams
         self.seen = np.zeros(1 << 20, bool)
         self.seen[grams >> np.uint64(44)] = True
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions of known hashes, and their numbers."""
+        """Positions of known hashes, and their indexes in the table."""
         at = np.flatnonzero(self.seen[hashes >> np.uint64(44)])
         if not len(at):
             return at, at
         slot = np.minimum(np.searchsorted(self.grams, hashes[at]), len(self.grams) - 1)
         hit = self.grams[slot] == hashes[at]
-        return at[hit], self.numbers[slot[hit]]
+        return at[hit], slot[hit]
 
 
 def read_passages(items: list[tuple[int, str | None]], gram: int) -> Passages:
@@ -67,23 +63,14 @@ def read_passages(items: list[tuple[int, str | None]], gram: int) -> Passages:
     grams = np.unique(np.concatenate(hashes)) if hashes else np.zeros(0, np.uint64)
     places = []
     for h in hashes:
-        distinct, position = np.unique(h, return_index=True)
-        places.append((np.searchsorted(grams, distinct), position))
+        distinct, first = np.unique(h, return_index=True)
+        last = len(h) - 1 - np.unique(h[::-1], return_index=True)[1]
+        again = first < last
+        places.append((np.searchsorted(grams, np.concatenate((distinct, distinct[again]))),
+                       np.concatenate((first, last[again]))))
     return Passages(item, words, grams, places)
 
 
-def rare_seeds(passages: Passages, counts: np.ndarray, run: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Of every ``run`` neighbouring n-grams of a passage, the one rarest in the corpus."""
-    out = []
-    for numbers, position in passages.places:
-        order = np.argsort(position)
-        numbers, position = numbers[order], position[order]
-        kept = {i + int(np.argmin(counts[numbers[i:i + run]])) for i in range(max(1, len(numbers) - run + 1))}
-        pick = np.array(sorted(kept))
-        out.append((numbers[pick], position[pick]))
-    return out
-
-
 def align(text: np.ndarray, item: np.ndarray) -> tuple[float, int]:
     """Smith-Waterman by words: the best local score and where it ends in ``text``.
 
@@ -102,6 +89,23 @@ def align(text: np.ndarray, item: np.ndarray) -> tuple[float, int]:
     return best / (2 * len(item)), end
 
 
+def _aligned(words: np.ndarray, low: int, high: int, item: np.ndarray,
+             least: float) -> Iterator[tuple[int, int, float]]:
+    """All separate places between ``low`` and ``high`` that align with ``item``."""
+    spans = [(low, min(high, len(words)))]
+    while spans:
+        low, high = spans.pop()
+        region = words[low:high]
+        # No score can be above the share of the item's words that the region has.
+        if np.isin(item, region).sum() < least * len(item):
+            continue
+        score, end = align(region, item)
+        if score >= least and score:
+            _, back = align(region[:end][::-1], item[::-1])
+            yield low + end - back, low + end, score
+            spans += [(low, low + end - back), (low + end, high)]
+
+
 def _leaks_of_text(words: np.ndarray, hits: list[tuple[int, int]], passages: Passages,
                    least: float) -> Iterator[tuple[int, int, int, float]]:
     """Aligned passages of one text. ``hits``: (passage, where it would start in the text)."""
@@ -115,11 +119,8 @@ def _leaks_of_text(words: np.ndarray, hits: list[tuple[int, int]], passages: Pas
         item = passages.words[passage]
         for first, last in spans:
             low, high = max(0, first - SLACK), max(0, last + len(item) + SLACK)
-            region = words[low:high]
-            score, end = align(region, item)
-            if score >= least:
-                _, back = align(region[:end][::-1], item[::-1])
-                yield passages.item[passage], low + end - back, low + end, score
+            for start, end, score in _aligned(words, low, high, item, least):
+                yield passages.item[passage], start, end, score
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str | None]]]:
@@ -135,7 +136,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str | None]]]:
         yield block
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, gram: int = 3, run: int = 2) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, gram: int = 3) -> DataFrame:
     """Passages of documents that align with a benchmark item.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
@@ -145,11 +146,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, gram:
     Null and empty texts, and items of fewer than ``gram`` words, match nothing;
     repeated items are each reported.
 
-    One pass counts the items' n-grams in the whole corpus; of every ``run``
-    neighbours in an item, the rarest becomes a seed. A second pass aligns items
-    with documents around shared seeds, so any ``gram + run - 1`` unchanged words
-    in a row are enough to find a copy. Items are sent to the tasks in blocks of
-    bounded size, and documents are never shuffled.
+    Items are aligned with documents around every n-gram that both have, so any
+    ``gram`` unchanged words in a row are enough to find a copy. Items are sent to
+    the tasks in blocks of bounded size, and documents are never shuffled.
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
@@ -160,31 +159,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, gram:
             continue
         sent = spark.sparkContext.broadcast(passages)
 
-        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            known = sent.value
-            table = known.lookup(np.arange(len(known.grams)))
-            totals = np.zeros(len(known.grams), np.int64)
-            for batch in batches:
-                data = [(t or "").encode().translate(FOLD) for t in batch["text"]]
-                for part in chunked(data):
-                    words = Words(data[part])
-                    hashes = window_hashes(words.hashes(), words.windows(gram), gram)
-                    totals += np.bincount(table.find(hashes)[1], minlength=len(totals))
-            used = np.flatnonzero(totals)
-            yield pd.DataFrame({"gram": used, "n": totals[used]})
-
-        counts = np.zeros(len(passages.grams), np.int64)
-        for row in texts.mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).collect():
-            counts[row.gram] = row.n
-        seeds = spark.sparkContext.broadcast(rare_seeds(passages, counts, run))
-
         def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             known = sent.value
             holders: dict[int, list[tuple[int, int]]] = defaultdict(list)
-            for passage, (numbers, positions) in enumerate(seeds.value):
+            for passage, (numbers, positions) in enumerate(known.places):
                 for number, position in zip(numbers.tolist(), positions.tolist()):
                     holders[number].append((passage, position))
-            table = known.lookup(np.array(sorted(holders)))
+            table = GramTable(known.grams)
             for batch in batches:
                 data, ids = [(t or "").encode().translate(FOLD) for t in batch["text"]], batch["doc_id"].to_numpy()
                 rows = []

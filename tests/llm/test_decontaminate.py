@@ -61,3 +61,14 @@ def test_planted_copies_are_found_and_clean_documents_left(spark, monkeypatch):
     monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 300)  # several blocks of items
     assert {(r.doc_id, r.item_id) for r in find_leaks(texts, benchmark).collect()} == planted
     assert find_leaks(texts.limit(0), benchmark).count() == find_leaks(texts, benchmark.limit(0)).count() == 0
+
+
+def test_copies_with_every_fourth_word_changed(spark):
+    rng = random.Random(5)
+    items = {i: [f"w{rng.randrange(500)}" for _ in range(24)] for i in range(40)}
+    edited = {i: [f"new{at}" if at % 4 == 3 else w for at, w in enumerate(words)] for i, words in items.items()}
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+    docs = spark.createDataFrame([(i, " ".join(w + ["between"] * 9 + w)) for i, w in edited.items()],
+                                 "doc_id long, text string")
+    found = sorted((r.doc_id, r.item_id, r.start) for r in find_leaks(docs, benchmark).collect())
+    assert found == [(i, i, start) for i in items for start in (0, 33)]
