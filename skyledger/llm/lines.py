@@ -163,7 +163,7 @@ def fuzzy_links(docs: DataFrame, least: float, size: int, bands: int, rows: int,
             .mapInPandas(verify, "a long, b long"))
 
 
-def line_classes(docs: DataFrame, least: float = 0.8, size: int = 8, bands: int = 12, rows: int = 4,
+def line_classes(docs: DataFrame, least: float = 0.8, size: int = 5, bands: int = 12, rows: int = 4,
                  list_limit: int = 1024) -> DataFrame:
     """Put every line of every document in a class of equal and nearly equal lines.
 
@@ -174,7 +174,8 @@ def line_classes(docs: DataFrame, least: float = 0.8, size: int = 8, bands: int
     and ``kept``, true for that line alone.
 
     Two lines are linked if the sets of their ``size``-character shingles have a
-    Jaccard similarity of ``least`` or more; classes are what links connect.
+    Jaccard similarity of ``least`` or more; classes are what links connect. Short
+    shingles let one changed letter pass in a line of about 50 characters.
     Candidates share one of ``bands`` keys of ``rows`` MinHash values each, which
     finds a pair at 0.8 in over 99.8 of 100 cases, and are then compared exactly.
     """

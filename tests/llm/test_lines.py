@@ -7,7 +7,7 @@ from skyledger.llm.lines import line_classes, line_id, shingles, similar_links,
 from .helpers import closure
 
 
-def jaccard(a, b, size=8):
+def jaccard(a, b, size=5):
     a, b = ({x[i:i + size] for i in range(max(1, len(x) - size + 1))} for x in (a, b))
     return len(a & b) / len(a | b)
 
@@ -28,7 +28,7 @@ def test_shingles_and_links_by_brute_force():
     hashes, begins = shingles(lines, 8)
     for line, part in zip(lines, np.split(hashes, begins[1:])):
         assert len(set(part.tolist())) == len({line[i:i + 8] for i in range(max(1, len(line) - 7))})
-    pairs = [(i, j) for i in range(len(lines)) for j in range(i) if jaccard(lines[i], lines[j]) >= 0.8]
+    pairs = [(i, j) for i in range(len(lines)) for j in range(i) if jaccard(lines[i], lines[j], 8) >= 0.8]
     links = similar_links(lines, np.arange(len(lines)), 8, 0.8)
     assert closure(range(len(lines)), links) == closure(range(len(lines)), pairs)
     assert len(links) < len(lines)
@@ -60,6 +60,17 @@ def test_one_line_of_each_class_stays(spark):
     assert line_classes(docs.limit(0)).count() == 0
 
 
+def test_small_edits_in_short_lines(spark):
+    lines = ["The ferry to the island leaves at nine from the old harbour.",
+             "The ferry to the island leaves at nine from the cld harbour.",  # one letter
+             "Every visitor gets a free map of the town and its gardens at the small office near the church.",
+             "Every visitor gets a free map of the town and its gardens at the small office under the church.",  # one word
+             "The ferry to the island leaves at noon, but not from the old harbour.",
+             "Every visitor gets a free cup of tea at the small office near the gardens of the town."]
+    docs = spark.createDataFrame([(0, "\n".join(lines))], "doc_id long, text string")
+    assert {r.line: r.class_line for r in line_classes(docs).collect()} == {0: 0, 1: 0, 2: 2, 3: 2, 4: 4, 5: 5}
+
+
 def test_line_id_is_sparks_hash(spark):
     for text in ("", "é" * 40, "abc"):
         assert spark.sql(f"select xxhash64('{text}') h").first().h == line_id(text)
