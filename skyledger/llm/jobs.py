@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import (
-    decontaminate, language_model, lengths, lines, main_text, packing, quality, sharding, simhash, substrings)
+    bpe, decontaminate, language_model, lengths, lines, main_text, packing, quality, sharding, simhash, substrings)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -69,3 +69,10 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log-probability of every document; about a seventh of them is held out of the training."""
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(7)) == 2
     return language_model.score_documents(_table(spark, source_dir, "documents"), held_out)
+
+
+def encoded_and_decoded(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's token ids and the text they decode to, as a count and two checksums."""
+    decoded = bpe.decode_documents(bpe.encode_documents(_table(spark, source_dir, "documents")))
+    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
