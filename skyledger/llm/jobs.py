@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import (
-    bpe, decontaminate, language_model, lengths, lines, main_text, packing, quality, sharding, simhash, substrings)
+    alignment, bpe, decontaminate, language_model, lengths, lines, main_text, packing, quality, sharding, simhash, substrings)
+from skyledger.session import materialize
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -76,3 +77,12 @@ def encoded_and_decoded(spark: SparkSession, source_dir: str) -> DataFrame:
     decoded = bpe.decode_documents(bpe.encode_documents(_table(spark, source_dir, "documents")))
     return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document, and how usual its pairs of tokens are."""
+    aligned = alignment.align(_table(spark, source_dir, "documents")).withColumn(
+        "groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))).drop("groups")
+    # Written, as encoding costs far more than reading the ids twice.
+    return alignment.with_link_counts(materialize(aligned, "aligned-tokens")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
