@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import (
-    alignment, bpe, decontaminate, language_model, lengths, lines, main_text, packing, quality, sharding, simhash, substrings)
+    alignment, bpe, decontaminate, language_model, lengths, lines, main_text, packing, quality, sharding, simhash, substrings,
+    whitening)
 from skyledger.session import materialize
 
 
@@ -86,3 +87,9 @@ def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     # Written, as encoding costs far more than reading the ids twice.
     return alignment.with_link_counts(materialize(aligned, "aligned-tokens")).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first 16 whitened components of every embedding vector."""
+    return whitening.whiten(_table(spark, source_dir, "embeddings"), components=16).withColumn(
+        "deviation", F.col("deviation").try_cast("long"))  # null beyond 64 bits
