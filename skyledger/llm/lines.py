@@ -105,10 +105,11 @@ def fuzzy_links(docs: DataFrame, least: float, size: int, bands: int, rows: int,
         for batch in batches:
             for lines, ids in _distinct_lines(batch["text"]):
                 keys = band_keys(lines, size, bands, rows)
-                yield pd.DataFrame({"key": keys.view(np.int64).ravel(), "line": np.repeat(ids, bands)})
+                yield pd.DataFrame({"line": ids, "keys": list(np.ascontiguousarray(keys).view(np.int64))})
 
-    # Written, as signatures cost more than reading them twice.
-    found = materialize(texts.mapInPandas(signatures, "key long, line long"), "line-signatures")
+    # Written, as signatures cost more than reading them twice; a line's keys together take half the room.
+    found = materialize(texts.mapInPandas(signatures, "line long, keys array<bigint>"), "line-signatures").select(
+        F.explode("keys").alias("key"), "line")
     shared = found.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high")
     members = materialize(found.join(shared.select("key"), "key").distinct(), "line-bands")
     # A long list is dealt into blocks, and every two blocks are compared.
@@ -125,9 +126,9 @@ def fuzzy_links(docs: DataFrame, least: float, size: int, bands: int, rows: int,
     # A fixed-size bit table of the wanted lines, so that few others are shuffled with their text.
     bit = F.pmod(F.col("line"), F.lit(1 << FILTER_BITS))
     wanted = (lists.select(F.explode("lines").alias("line")).groupBy(F.shiftright(bit, 6).alias("word"))
-              .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(line, 64) as int))")).alias("bits")).toPandas())
+              .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(line, 64) as int))")).alias("bits")).toArrow())
     table = np.zeros(1 << FILTER_BITS - 6, np.int64)
-    table[wanted["word"].to_numpy(np.int64)] = wanted["bits"].to_numpy(np.int64)
+    table[wanted.column("word").to_numpy()] = wanted.column("bits").to_numpy()
     sent = spark.sparkContext.broadcast(table)
 
     def wanted_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
