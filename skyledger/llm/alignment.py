@@ -14,12 +14,15 @@ from __future__ import annotations
 
 import json
 import os
+import re
+from array import array
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
@@ -33,6 +36,9 @@ from skyledger.session import materialize
 BATCH_CHARS = 1 << 20
 HELD_PAIRS = 1 << 20
 SENT_PAIRS = 1 << 19  # at most so many pair counts, about 9 MB, are sent to the workers
+# How byte-level tokenizers split a text before they merge bytes.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+LONG_GAP = re.compile(r"\s{50000}")
 _aligners: dict[tuple[str, str], Aligner] = {}
 
 
@@ -46,34 +52,37 @@ class Aligner:
     """Side A: a byte-level tokenizer, given a space and the text. Side B: a piece model, which adds the space."""
 
     def __init__(self, byte_file: str, piece_file: str):
-        self.a = Tokenizer.from_file(byte_file)
-        self.a.encode_special_tokens = True  # their strings in a text are plain text
+        slow = Tokenizer.from_file(byte_file)
+        slow.encode_special_tokens = True  # their strings in a text are plain text
         self.b = SentencePieceProcessor(model_file=piece_file)
-        letters, names = byte_of_letter(), self.a.get_vocab()
-        special = {t["content"] for t in json.loads(self.a.to_str())["added_tokens"]}
+        letters, names = byte_of_letter(), slow.get_vocab()
+        special = {t["content"] for t in json.loads(slow.to_str())["added_tokens"]}
         spelled = [b""] * (max(names.values()) + 1)
         for name, i in names.items():
             spelled[i] = name.encode() if name in special else bytes(map(letters.__getitem__, name))
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
+        fast = tiktoken.Encoding("bytes", pat_str=SPLIT, special_tokens={}, mergeable_ranks={
+            spelled[i]: i for name, i in names.items() if name not in special})
+        # The fast encoder gives the same ids, but fails on very long runs of white space.
+        self.a = lambda text: (slow.encode(text, add_special_tokens=False).ids if LONG_GAP.search(text)
+                               else fast.encode_ordinary(text))
         self.spelled = [pa.array(spelled, pa.binary()), pa.array(
             [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
              for i, p in enumerate(pieces)], pa.binary())]
         self.sizes = [np.diff(np.frombuffer(s.buffers()[1], np.int32, len(s) + 1)).astype(np.int64) for s in self.spelled]
         self.numbers = pa.array([f"{i}{end}" for i in range(max(map(len, self.spelled))) for end in ",|;"], pa.string())
+        if max(map(len, self.spelled)) > 1 << 16:
+            raise ValueError("a vocabulary of over 65,536 tokens")
 
     def tokens(self, texts: Sequence[str | None]) -> list[list[np.ndarray]]:
         """For side A and side B, each text's ids."""
-        full = [t for t in texts if t]
-        raw = [b" " + t.encode() for t in full]
-        sides = [[np.array(e.ids, "<u4") for e in self.a.encode_batch_fast([" " + t for t in full], add_special_tokens=False)],
-                 [np.array(ids, "<u4") for ids in self.b.encode(full, num_threads=1)]]
-        same = [True] * len(full)
+        sides = [[np.array(array("H", ids), "<u2") for ids in side]
+                 for side in ([self.a(" " + t) if t else [] for t in texts], self.b.encode([t or "" for t in texts], num_threads=1))]
+        same, none = [bool(t) for t in texts], np.zeros(0, "<u2")
         for side, spelled in zip(sides, self.spelled):
             data, bounds = joined(spelled, side)
-            same = [ok and data[a:b] == text for ok, a, b, text in zip(same, bounds, bounds[1:], raw)]
-        none, found = np.zeros(0, "<u4"), iter(zip(same, *sides))
-        rows = [next(found) if t else (False, none, none) for t in texts]
-        return [[row[k] if row[0] else none for row in rows] for k in (1, 2)]
+            same = [ok and data[a:b] == b" " + t.encode() for ok, a, b, t in zip(same, bounds, bounds[1:], texts)]
+        return [[ids if ok else none for ok, ids in zip(same, side)] for side in sides]
 
     def ends(self, a: Sequence[np.ndarray], b: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Where each token ends, on one line of bytes for all texts."""
@@ -82,31 +91,36 @@ class Aligner:
     def groups(self, a: Sequence[np.ndarray], b: Sequence[np.ndarray]) -> tuple[np.ndarray, list[str]]:
         """The number of groups of each text, and the groups as ``a1,a2|b1;a3|b2,b3``."""
         end_a, end_b = self.ends(a, b)
-        cuts = np.intersect1d(end_a, end_b, assume_unique=True)
-        of_a, of_b = np.searchsorted(cuts, end_a), np.searchsorted(cuts, end_b)
+        at = np.searchsorted(end_b, end_a)
+        last_a = end_b[at] == end_a if len(at) else np.zeros(0, bool)
+        last_b = np.zeros(len(end_b), bool)
+        last_b[at[last_a]] = True
         # Each group's A ids come first, then its B ids.
-        place_a = np.arange(len(end_a)) + np.searchsorted(of_b, of_a)
-        place_b = np.arange(len(end_b)) + np.searchsorted(of_a, of_b, "right")
+        upto_a, upto_b = np.flatnonzero(last_a) + 1, np.r_[0, np.flatnonzero(last_b) + 1]
+        place_a = np.arange(len(end_a)) + upto_b[np.cumsum(last_a) - last_a]
+        place_b = np.arange(len(end_b)) + upto_a[np.cumsum(last_b) - last_b]
         codes = np.zeros(len(end_a) + len(end_b), np.int64)
-        if len(cuts):
-            codes[place_a] = 3 * np.concatenate(a).astype(np.int64) + (end_a == cuts[of_a])
-            codes[place_b] = 3 * np.concatenate(b).astype(np.int64) + 2 * (end_b == cuts[of_b])
+        codes[place_a] = 3 * np.concatenate(a).astype(np.int64) + last_a
+        codes[place_b] = 3 * np.concatenate(b).astype(np.int64) + 2 * last_b
         data, bounds = joined(self.numbers, np.split(codes, np.cumsum([len(x) + len(y) for x, y in zip(a, b)])[:-1]))
-        counts = np.diff(np.searchsorted(cuts, np.r_[0, end_a][np.cumsum([0, *map(len, a)])], "right"))
+        counts = np.diff(np.r_[0, np.cumsum(last_a)][np.cumsum([0, *map(len, a)])])
         return counts, [data[x:max(x, y - 1)].decode() for x, y in zip(bounds, bounds[1:])]
 
     def links(self, a: Sequence[np.ndarray], b: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """Every overlapping pair of tokens: its text's index, ascending, and its ids as ``b << 32 | a``."""
+        """Every overlapping pair of tokens: its text's index and its ids, as ``b << 32 | a``."""
         sides = []
         for name, ends, size, ids in zip("ab", self.ends(a, b), self.sizes, (a, b)):
             flat = np.concatenate(ids)
             sides.append(pd.DataFrame({"start": ends - size[flat], "text": np.repeat(np.arange(len(ids)), list(map(len, ids))),
-                                       name: flat.astype(np.int64), f"start_{name}": ends - size[flat]}))
+                                       name: flat.astype(np.int64)}))
+        sides[1]["at"] = np.arange(len(sides[1]))
         covering = pd.merge_asof(sides[0], sides[1], on="start", by="text")
-        inside = pd.merge_asof(sides[1], sides[0], on="start", by="text")
-        inside = inside[inside["start_a"] != inside["start_b"]]  # the first join has these
-        both = pd.concat([covering[["text", "a", "b"]], inside[["text", "a", "b"]]]).sort_values("text", kind="stable")
-        return both["text"].to_numpy(), both["b"].to_numpy(np.int64) << 32 | both["a"].to_numpy(np.int64)
+        # B tokens that start together with an A token are linked to it by now.
+        at, met = covering["at"].to_numpy(np.int64), np.zeros(len(sides[1]), bool)
+        met[at[sides[1]["start"].to_numpy()[at] == covering["start"].to_numpy()]] = True
+        inside = pd.merge_asof(sides[1][~met], sides[0], on="start", by="text")
+        text, of_a, of_b = (np.r_[covering[c].to_numpy(), inside[c].to_numpy()] for c in ("text", "a", "b"))
+        return text, of_b << 32 | of_a
 
 
 def joined(words: pa.Array, rows: Sequence[np.ndarray]) -> tuple[bytes, list[int]]:
@@ -137,13 +151,11 @@ def align(docs: DataFrame, files: tuple[str, str] | None = None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, tool = batch.column(1).to_pylist(), aligner(files)
-            if max(map(len, tool.spelled)) > 1 << 16:
-                raise ValueError("a vocabulary of over 65,536 tokens")
             for part in chunked_texts(texts, BATCH_CHARS):
                 a, b = tool.tokens(texts[part])
                 counts, groups = tool.groups(a, b)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[part.start:part.stop], *(pa.array([x.astype("<u2").tobytes() for x in side], pa.binary())
+                    [batch.column(0)[part.start:part.stop], *(pa.array([x.tobytes() for x in side], pa.binary())
                                                               for side in (a, b)),
                      *(pa.array(list(map(len, side)), pa.int64()) for side in (a, b)),
                      pa.array(counts, pa.int64()), pa.array(groups, pa.string())],
@@ -225,6 +237,8 @@ def with_link_counts(aligned: DataFrame, files: tuple[str, str] | None = None, s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, links, best = sent.value
         for rows, text, pairs in _linked(batches, files):
+            order = np.argsort(text, kind="stable")
+            text, pairs = text[order], pairs[order]
             at = np.searchsorted(known, pairs, "right") - 1
             hit = known[at] == pairs
             bounds = np.searchsorted(text, np.arange(rows.num_rows + 1))

@@ -8,7 +8,7 @@ from skyledger.llm.alignment import align, tokenizer_files, with_link_counts
 from skyledger.session import materialize
 
 TEXTS = ["It's a café; DON'T  12345 stop!\n\n next", None, "", " ", "naïve\x85next é　x ", "a<|endoftext|>b <s> 日本語 😀😀 ﬁ",
-         "a piece ▁ of its own", "word " * 5000, "unbelievable tokenization", "x\x00y\t\t", "It's a café; DON'T  12345 stop!\n\n next"]
+         "a piece ▁ of its own", "word " * 5000, "unbelievable tokenization", "gap" + " " * 60_000 + "\n.", "x\x00y\t\t", "It's a café; DON'T  12345 stop!\n\n next"]
 
 
 def spans(parts):
