@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from skyledger.plans import normalize, questions, quality
+from skyledger.plans import normalize, questions, quality, trips
 from skyledger.plans import warehouse as tables
 from skyledger.plans.normalize import Relational
 from skyledger.plans.warehouse import DEFAULT_LOAD_TS, Warehouse, build_warehouse
@@ -176,6 +176,8 @@ def flight_type_mix_by_company(spark, source_dir): return _ask(questions.flight_
 def trip_length_distribution(spark, source_dir): return _ask(questions.trip_length_distribution, spark, source_dir)
 def route_monthly_load(spark, source_dir): return _ask(questions.route_monthly_load, spark, source_dir)
 def repeat_travellers_by_company(spark, source_dir): return _ask(questions.repeat_travellers_by_company, spark, source_dir)
+def overlapping_trips(spark, source_dir): return _ask(trips.overlapping_trips, spark, source_dir)
+def traveller_retention(spark, source_dir): return _ask(trips.traveller_retention, spark, source_dir)
 
 
 # Audits of the raw feeds and of the load.
