@@ -252,8 +252,11 @@ def raw_to_relational(spark, source_dir):
 
 
 def relational_to_warehouse(spark, source_dir, load_ts=DEFAULT_LOAD_TS):
+    """Publish the relational layer, then build the warehouse from those tables alone."""
     from skyledger.plans import builds
-    return builds.relational_to_warehouse(spark, source_dir, _target(spark, "to-warehouse"), load_ts)
+    relational_dir = _target(spark, "relational")
+    builds.raw_to_relational(spark, source_dir, relational_dir)
+    return builds.relational_to_warehouse(spark, relational_dir, _target(spark, "to-warehouse"), load_ts)
 
 
 def end_to_end_build(spark, source_dir, load_ts=DEFAULT_LOAD_TS):

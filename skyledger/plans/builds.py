@@ -10,10 +10,12 @@ publishes new versions that replace the old ones.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +28,9 @@ from skyledger.plans.warehouse import (
     DEFAULT_LOAD_TS, Warehouse, agency_dim, airports_dim, flight_type_dim, flights_facts,
     hotels_dim, owner_bridge, stays_facts, time_dim, travels_snap, users_dim, warehouse_sql)
 from skyledger.session import materialize, run_concurrently
+from skyledger.sources.agency import read_agency_files
 from skyledger.sources.raw import RawFeeds, read_raw
-from skyledger.sources.store import TableStore
+from skyledger.sources.store import Entry, TableStore
 
 RELATIONAL_TABLES = ("USERS", "HOTELS", "TRAVELS", "FLIGHTS", "HOTELS_STAYS", "QUARANTINE")
 WAREHOUSE_TABLES = ("Time_dim", "Hotels_dim", "Users_dim", "Airports_dim", "Flight_type_dim",
@@ -36,6 +39,12 @@ ANSWER_TABLES = ("top_client", "most_visited_city", "busiest_quarter", "top_hote
                  "top_travellers")
 
 
+# Tables that grow with the trips: the column that names a row's trip, and the numbering column.
+TRIP_TABLES = {"TRAVELS": ("id", None), "TRIP_OWNERS": ("travelCode", None), "FLIGHTS": ("travel_id", "id"),
+               "HOTELS_STAYS": ("travel_id", "id"), "Flights_facts": ("travel_id", "Flights_SK"),
+               "Stays_facts": ("travels_id", "Stays_SK"), "Travels_snap": ("Travels_ID", None)}
+
+
 class UnresolvedKeys(RuntimeError):
     """A fact key has no row in its dimension."""
 
@@ -46,22 +55,48 @@ def build_id(source_dir: str, load_ts: str) -> str:
 
 @dataclass
 class Build:
-    """One run of a build against a store; records what it published."""
+    """One run of a build against a store; records what it published.
+
+    With ``buckets``, tables that grow with the trips are kept in so many buckets
+    by trip, so that a later batch can replace single ones.
+    """
     store: TableStore
     build: str
     resume: bool = False
     on_published: Callable[[str], None] | None = None
     run: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
+    buckets: int | None = None
     report: list[tuple[str, str, int]] = field(default_factory=list)
 
     def __post_init__(self):
         self._done = self.store.latest(self.build) if self.resume else {}
         # Tables this very run wrote before it was stopped (a replayed stream epoch).
         self._in_run = self.store.written_in(self.build, self.run)
+        self._held: list[Entry] | None = None
 
     def written_in_run(self) -> set[str]:
         return set(self._in_run)
 
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Publish all tables written inside the block at its end, at once, or none if it fails."""
+        if self._held is not None:  # part of a larger block
+            yield
+            return
+        self._held = []
+        try:
+            yield
+            held = self._held
+        finally:
+            self._held = None
+        if held:
+            self._publish(held)
+
+    def _publish(self, entries: list[Entry]) -> None:
+        self.store._record(entries)
+        for entry in entries if self.on_published else []:
+            self.on_published(entry.table_name)
+
     def append(self, layer: str, name: str, make: Callable[[], DataFrame]) -> int:
         """Append ``make()`` to ``name`` once per run; a replayed run skips it."""
         if name in self._in_run:
@@ -70,18 +105,32 @@ class Build:
         self.report.append((layer, name, rows))
         return rows
 
+    def write(self, layer: str, name: str, df: DataFrame, base: Entry | None = None,
+              replaced: Sequence[int] = ()) -> Entry:
+        """Write a new version of ``name``; with ``base``, only its ``replaced`` buckets are new."""
+        count = base.bucket_count if base else self.buckets
+        if count and name in TRIP_TABLES:
+            key, top = TRIP_TABLES[name]
+            entry = self.store.write_buckets(df, self.build, self.run, layer, name, key, count, top, base, replaced)
+        else:
+            entry = self.store.write(df, self.build, self.run, layer, name)
+        if self._held is None:
+            self._publish([entry])
+        else:
+            self._held.append(entry)
+        self.report.append((layer, name, entry.rows))
+        return entry
+
     def table(self, layer: str, name: str, make: Callable[[], DataFrame]) -> DataFrame:
         """Publish ``make()`` as ``name`` unless a resumed build already has it; read it back."""
         if name in self._in_run:
             return self.store.read(self.build, name)
         if name in self._done:
-            rows, path = self._done[name].rows, self._done[name].path
+            entry = self._done[name]
+            self.report.append((layer, name, entry.rows))
         else:
-            rows, path = self.store.publish(make(), self.build, self.run, layer, name)
-            if self.on_published:
-                self.on_published(name)
-        self.report.append((layer, name, rows))
-        return self.store.spark.read.parquet(path)
+            entry = self.write(layer, name, make())
+        return self.store.open(entry)
 
     def wave(self, layer: str, makers: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Publish tables that do not depend on each other as concurrent jobs.
@@ -135,12 +184,13 @@ def check_fact_keys(wh: Warehouse) -> None:
         (wh.travels_snap, "Start_Date_key", wh.time_dim, "Date_key"),
         (wh.travels_snap, "End_Date_key", wh.time_dim, "Date_key"),
     ]
-    for facts, key, dim, dim_key in checks:
+    def check(facts: DataFrame, key: str, dim: DataFrame, dim_key: str) -> None:
         keys = facts.select(F.col(key).alias("k")).distinct()
-        missing = keys.join(dim.select(F.col(dim_key).alias("k")), "k", "left_anti").limit(1).count()
-        if missing:
+        if not keys.join(dim.select(F.col(dim_key).alias("k")), "k", "left_anti").isEmpty():
             raise UnresolvedKeys(f"{key} has values without a {dim_key} row")
 
+    run_concurrently({str(i): (lambda c=c: check(*c)) for i, c in enumerate(checks)})
+
 
 def warehouse_phase(rel: Relational, b: Build, load_ts: str = DEFAULT_LOAD_TS) -> Warehouse:
     """Publish the six dimensions, both facts and the snapshot, all with one load time."""
@@ -163,15 +213,16 @@ def warehouse_phase(rel: Relational, b: Build, load_ts: str = DEFAULT_LOAD_TS) -
                 bridge_cache.append(materialize(owner_bridge(rel.travels, users), "owner-bridge"))
             return bridge_cache[0]
 
-    facts = b.wave("warehouse", {
-        "Stays_facts": lambda: stays_facts(rel.hotels_stays, bridge(), hotels, cal, load_ts),
-        "Flights_facts": lambda: flights_facts(rel.flights, bridge(), airports, types, agencies,
-                                               cal, load_ts),
-    })
-    sf, ff = facts["Stays_facts"], facts["Flights_facts"]
-    snap = b.table("warehouse", "Travels_snap", lambda: travels_snap(ff, sf, load_ts))
-    wh = Warehouse(cal, hotels, users, airports, types, agencies, sf, ff, snap)
-    check_fact_keys(wh)
+    with b.together():  # facts are published once all their keys have been found
+        facts = b.wave("warehouse", {
+            "Stays_facts": lambda: stays_facts(rel.hotels_stays, bridge(), hotels, cal, load_ts),
+            "Flights_facts": lambda: flights_facts(rel.flights, bridge(), airports, types, agencies,
+                                                   cal, load_ts),
+        })
+        sf, ff = facts["Stays_facts"], facts["Flights_facts"]
+        snap = b.table("warehouse", "Travels_snap", lambda: travels_snap(ff, sf, load_ts))
+        wh = Warehouse(cal, hotels, users, airports, types, agencies, sf, ff, snap)
+        check_fact_keys(wh)
     return wh
 
 
@@ -187,30 +238,63 @@ def raw_to_relational(spark: SparkSession, source_dir: str, target_dir: str,
     return b.summary(spark, with_layer=False)
 
 
-def relational_to_warehouse(spark: SparkSession, source_dir: str, target_dir: str,
+def published_relational(store: TableStore, build: str | None = None) -> Relational:
+    """The relational layer as :func:`raw_to_relational` has published it, by default the latest."""
+    build = build or store.latest_build("HOTELS_STAYS")
+    if not build:
+        raise KeyError(f"no relational layer has been published in {store.root}")
+    return Relational(*(store.read(build, name) for name in RELATIONAL_TABLES))
+
+
+def relational_to_warehouse(spark: SparkSession, relational_dir: str, target_dir: str,
                             load_ts: str = DEFAULT_LOAD_TS, resume: bool = False) -> DataFrame:
-    """Both load phases; returns (table_name, rows) for the nine warehouse tables."""
-    b = Build(TableStore(spark, target_dir), build_id(source_dir, load_ts), resume)
-    rel = relational_phase(read_raw(spark, source_dir), b)
+    """Second phase only, from the published relational layer; (table_name, rows) of the nine tables."""
+    rel = published_relational(TableStore(spark, relational_dir))
+    b = Build(TableStore(spark, target_dir), build_id(relational_dir, load_ts), resume)
     warehouse_phase(rel, b, load_ts)
-    return b.summary(spark, with_layer=False).where(F.col("table_name").isin(*WAREHOUSE_TABLES))
+    return b.summary(spark, with_layer=False)
+
+
+def build_from_feeds(raw: RawFeeds, b: Build, load_ts: str) -> Warehouse:
+    """Raw feeds to relational layer to warehouse to the five answers, all published."""
+    wh = warehouse_phase(relational_phase(raw, b), b, load_ts)
+    answers_phase(wh, b)
+    return wh
 
 
 def end_to_end_build(spark: SparkSession, source_dir: str, target_dir: str,
                      load_ts: str = DEFAULT_LOAD_TS, resume: bool = False,
                      on_published: Callable[[str], None] | None = None) -> DataFrame:
-    """Raw feeds to relational layer to warehouse to the five answers, all published.
+    """Build everything from a folder of Parquet feeds.
 
     Any failed write raises and stops the run; with ``resume`` a new run picks up
     after the last published table.
     """
     b = Build(TableStore(spark, target_dir), build_id(source_dir, load_ts), resume, on_published)
-    rel = relational_phase(read_raw(spark, source_dir), b)
-    wh = warehouse_phase(rel, b, load_ts)
-    answers_phase(wh, b)
+    build_from_feeds(read_raw(spark, source_dir), b, load_ts)
     return b.summary(spark)
 
 
+def agency_csv_build(spark: SparkSession, csv_dir: str, target_dir: str,
+                     load_ts: str | None = None) -> DataFrame:
+    """Build everything from the agency's own files: ``users.csv``, ``flights.csv`` and ``hotels.csv``.
+
+    A file with a missing or renamed column stops the build before it writes a
+    table. ``load_ts`` is by default the local time at which the run begins, in
+    whole seconds. Returns ``layer``, ``table_name``, ``rows`` and the ``load_ts``
+    found in the table's rows, null for tables that carry none.
+    """
+    load_ts = load_ts or dt.datetime.now().strftime("%Y-%m-%d %H:%M:%S")
+    b = Build(TableStore(spark, target_dir), build_id(csv_dir, load_ts))
+    wh = build_from_feeds(read_agency_files(spark, csv_dir), b, load_ts)
+    stamps = None
+    for name, table in wh.tables().items():
+        found = table.agg(F.min("Timestamp").alias("load_ts"), F.max("Timestamp").alias("last")).select(
+            F.lit(name).alias("table_name"), F.when(F.col("load_ts") == F.col("last"), F.col("load_ts")).alias("load_ts"))
+        stamps = found if stamps is None else stamps.unionByName(found)
+    return b.summary(spark).join(stamps, "table_name", "left").select("layer", "table_name", "rows", "load_ts")
+
+
 def rerun_idempotent(spark: SparkSession, source_dir: str, target_dir: str,
                      load_ts: str = DEFAULT_LOAD_TS) -> DataFrame:
     """Run the full build twice and compare every table of the second run with the first."""
@@ -221,8 +305,7 @@ def rerun_idempotent(spark: SparkSession, source_dir: str, target_dir: str,
     end_to_end_build(spark, source_dir, target_dir, load_ts)
     second = store.latest(bid)
     def compare(name: str) -> bool:
-        a = spark.read.parquet(first[name].path)
-        c = spark.read.parquet(second[name].path)
+        a, c = store.open(first[name]), store.open(second[name])
         rewritten = second[name].path != first[name].path
         return (rewritten and a.exceptAll(c).limit(1).count() == 0
                 and c.exceptAll(a).limit(1).count() == 0)

@@ -29,7 +29,8 @@ ZERO = "CAST(0 AS DECIMAL(22,2))"
 
 def _publish_each_batch(store: TableStore, build: str, table: str):
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        Build(store, build, run=epoch_tag(epoch_id)).table("answers", table, lambda: batch)
+        # A replayed batch is written again: Spark needs every partition of its state to be computed.
+        Build(store, build, run=epoch_tag(epoch_id)).write("answers", table, batch)
     return handle
 
 

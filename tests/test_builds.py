@@ -121,6 +121,49 @@ def test_incremental_merge_updates_owner_and_calendar(spark, tmp_path):
     assert (by_trip[10].End_Date_key, by_trip[10].Hotels_count) == (20200320, 2)
 
 
+def test_a_batch_of_one_trip_rewrites_one_bucket(spark, tmp_path):
+    from hand_fixture import ARRIVED, FLIGHTS
+    from skyledger import schemas
+    from skyledger.plans.incremental import first_load, merge_batch
+    from skyledger.sources.raw import RawFeeds
+
+    store, feeds = TableStore(spark, str(tmp_path)), hand_feeds(spark)
+    first_load(feeds, builds.Build(store, "b", buckets=16), builds.DEFAULT_LOAD_TS)
+    before = store.latest("b")
+    batch = RawFeeds(feeds.travellers, spark.createDataFrame([FLIGHTS[0] + (ARRIVED,)], schemas.FLIGHT_LEGS),
+                     feeds.hotel_stays.limit(0))
+    merge_batch(builds.Build(store, "b"), batch)
+    after = store.latest("b")
+    for name in builds.TRIP_TABLES:
+        changed = {k for k in after[name].buckets if after[name].buckets[k] != before[name].buckets.get(k)}
+        assert len(changed) == 1 < len(before[name].buckets), name
+    assert after["FLIGHTS"].rows == before["FLIGHTS"].rows + 1 == store.read("b", "FLIGHTS").count()
+    # No new value, no new version.
+    assert all(after[n] == before[n] for n in builds.WAREHOUSE_TABLES if n not in builds.TRIP_TABLES)
+
+
+def test_phase_two_needs_no_feeds(spark, tmp_path):
+    raw = hand_feeds(spark)
+    relational = str(tmp_path / "relational")
+    builds.relational_phase(raw, builds.Build(TableStore(spark, relational), "hand"))
+    rows = {r.table_name: r.rows for r in builds.relational_to_warehouse(spark, relational, str(tmp_path / "wh")).collect()}
+    assert list(rows) == list(builds.WAREHOUSE_TABLES) and rows["Travels_snap"] > 0
+
+
+def test_facts_without_their_keys_are_not_published(spark, tmp_path, monkeypatch):
+    store = TableStore(spark, str(tmp_path))
+    b = builds.Build(store, "b")
+    rel = builds.relational_phase(hand_feeds(spark), b)
+
+    def unresolved(wh):
+        raise builds.UnresolvedKeys("made up for the test")
+
+    monkeypatch.setattr(builds, "check_fact_keys", unresolved)
+    with pytest.raises(builds.UnresolvedKeys):
+        builds.warehouse_phase(rel, b)
+    assert not {"Stays_facts", "Flights_facts", "Travels_snap"} & set(store.latest("b"))
+
+
 def test_published_tables_are_open_to_sql(spark, small_dir):
     target = fresh_dir()
     builds.end_to_end_build(spark, small_dir, target)

@@ -4,12 +4,12 @@ import datetime as dt
 import tempfile
 
 import pytest
-from hand_fixture import ARRIVED, FLIGHTS, STAYS
+from hand_fixture import ARRIVED, FLIGHTS, STAYS, TRAVELLERS
 from skyledger import schemas
 from skyledger.plans import quality
 from skyledger.plans.normalize import flight_rows
 from skyledger.sources.store import TableStore
-from skyledger.streaming import aggregates, dedupe, ingest
+from skyledger.streaming import aggregates, dedupe, ingest, snapshot
 from skyledger.testing.compare import normalise
 
 DAY = dt.timedelta(days=1)
@@ -94,22 +94,50 @@ def test_dedupe_stream_skips_files_without_rows(spark):
     assert got == normalise(tuple(r) for r in quality.dedupe_redelivered_legs(both).collect())
 
 
-def test_counts_survive_a_stop_between_writing_and_recording(spark, monkeypatch):
-    landing, target = tempfile.mkdtemp(), tempfile.mkdtemp()
-    land(spark, landing, legs_batches(), schemas.FLIGHT_LEGS)
+def stay_batches():
+    return [[r + (ARRIVED,) for r in STAYS[:2]], [r + (ARRIVED + DAY,) for r in STAYS[2:]]]
+
+
+def trip_snapshot(spark, legs, target):
+    stays = tempfile.mkdtemp()
+    land(spark, stays, stay_batches(), schemas.HOTEL_STAYS)
+    travellers = spark.createDataFrame(TRAVELLERS, schemas.TRAVELLERS)
+    return lambda: snapshot.trip_snapshot_stream(spark, legs, stays, travellers, target, buckets=4)
+
+
+STREAMS = {
+    "flight ingest": lambda s, legs, stays, target: lambda: ingest.ingest_flights(s, legs, target).drop("id"),
+    "stay ingest": lambda s, legs, stays, target: lambda: ingest.ingest_stays(s, stays, target),
+    "destination counts": lambda s, legs, stays, target: lambda: aggregates.destination_counts(s, legs, target),
+    "daily revenue": lambda s, legs, stays, target: lambda: aggregates.daily_airline_revenue(s, legs, target),
+    "late legs": lambda s, legs, stays, target: lambda: aggregates.late_legs_watermark(s, legs, target),
+    "dedupe": lambda s, legs, stays, target: lambda: dedupe.dedupe_stream(s, legs, target),
+    "trip snapshot": lambda s, legs, stays, target: trip_snapshot(s, legs, target),
+}
+
+
+@pytest.mark.parametrize("recorded", [False, True])
+@pytest.mark.parametrize("name", STREAMS)
+def test_streams_survive_a_stop_within_a_batch(spark, monkeypatch, name, recorded):
+    """Stop just before or just after the second batch's tables are published, then start again."""
+    legs, stays = tempfile.mkdtemp(), tempfile.mkdtemp()
+    land(spark, legs, legs_batches(), schemas.FLIGHT_LEGS)
+    land(spark, stays, stay_batches(), schemas.HOTEL_STAYS)
+    run = STREAMS[name](spark, legs, stays, tempfile.mkdtemp())
     record, calls = TableStore._record, []
 
     def stop_once(*args):
         calls.append(1)
+        if recorded or len(calls) != 2:
+            record(*args)
         if len(calls) == 2:
             raise OSError("stopped for the test")
-        record(*args)
 
     monkeypatch.setattr(TableStore, "_record", stop_once)
     with pytest.raises(Exception, match="stopped for the test"):
-        aggregates.destination_counts(spark, landing, target)
-    got = normalise(tuple(r) for r in aggregates.destination_counts(spark, landing, target).collect())
-    whole = aggregates.destination_counts(spark, landing, tempfile.mkdtemp())
+        run()
+    got = normalise(tuple(r) for r in run().collect())
+    whole = STREAMS[name](spark, legs, stays, tempfile.mkdtemp())()
     assert got == normalise(tuple(r) for r in whole.collect())
 
 
