@@ -7,12 +7,12 @@ which is null after reading. Empty text comes back as null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger import schemas
-from skyledger.sources.csv import CSV_OPTIONS, read_csv, write_csv
+from skyledger.sources.csv import CSV_OPTIONS, read_csv
 from skyledger.sources.raw import RawFeeds, SchemaMismatch
 
 FILES = {"travellers": "users.csv", "flight_legs": "flights.csv", "hotel_stays": "hotels.csv"}
@@ -57,10 +57,3 @@ def read_agency_files(spark: SparkSession, folder: str) -> RawFeeds:
         missing = [f for f in schemas.RAW[feed].fields if f.name == ARRIVAL]
         feeds[feed] = df.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in missing])
     return RawFeeds(**feeds)
-
-
-def write_agency_files(raw: RawFeeds, folder: str) -> None:
-    """Write raw feeds as the agency's three files, each a folder of parts."""
-    for feed, name in FILES.items():
-        df: DataFrame = getattr(raw, feed)
-        write_csv(df.select(*[f"`{c}`" for c in file_schema(feed).names]), f"{folder.rstrip('/')}/{name}")
