@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from skyledger.plans import normalize, questions, quality, trips
+from skyledger.plans import forecast, normalize, questions, quality, trips
 from skyledger.plans import warehouse as tables
 from skyledger.plans.normalize import Relational
 from skyledger.plans.warehouse import DEFAULT_LOAD_TS, Warehouse, build_warehouse
@@ -178,6 +178,7 @@ def route_monthly_load(spark, source_dir): return _ask(questions.route_monthly_l
 def repeat_travellers_by_company(spark, source_dir): return _ask(questions.repeat_travellers_by_company, spark, source_dir)
 def overlapping_trips(spark, source_dir): return _ask(trips.overlapping_trips, spark, source_dir)
 def traveller_retention(spark, source_dir): return _ask(trips.traveller_retention, spark, source_dir)
+def arrivals_forecast(spark, source_dir): return _ask(forecast.arrivals_forecast, spark, source_dir)
 
 
 # Audits of the raw feeds and of the load.
@@ -275,6 +276,29 @@ def incremental_refresh(spark, source_dir, cutoff=None, load_ts=DEFAULT_LOAD_TS)
                                            cutoff or incremental.DEFAULT_CUTOFF, load_ts)
 
 
+def snapshot_changes(spark, source_dir, cutoff=None):
+    """Trips that rows landed from ``cutoff`` on add to, change in or remove from the trip snapshot."""
+    from skyledger.operators.changes import table_changes
+    from skyledger.plans.incremental import DEFAULT_CUTOFF, natural_snapshot, split_by_arrival
+    early, _ = split_by_arrival(raw(spark, source_dir), cutoff or DEFAULT_CUTOFF)
+    old, new = build_warehouse(normalize.normalize(early)), warehouse(spark, source_dir)
+    return table_changes(*(natural_snapshot(w.travels_snap, w.users_dim) for w in (old, new)), "Travels_ID")
+
+
+def dashboard_extract(spark, source_dir):
+    """Write the flat table for dashboards, and return it."""
+    from skyledger.plans import dashboard
+    extract = dashboard.write_dashboard_extract(warehouse(spark, source_dir), _target(spark, "dashboard"))
+    return extract.select(*dashboard.COLUMNS)
+
+
+def conformed_names(spark, source_dir):
+    """Write both service feeds with standard spellings, and return every spelling with its standard."""
+    from skyledger.plans import names
+    return names.conform_feeds(read_one(spark, source_dir, "flight_legs"), read_one(spark, source_dir, "hotel_stays"),
+                               _target(spark, "conformed-feeds"))
+
+
 def append_batch_with_ids(spark, source_dir, cutoff=None):
     from skyledger.plans import incremental
     return incremental.append_batch_with_ids(spark, source_dir, _target(spark, "append"),
