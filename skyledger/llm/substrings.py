@@ -85,7 +85,8 @@ def remove_repeats(docs: DataFrame, window: int = 13, gram: int = 5) -> DataFram
                                 "packed": pd.Series([compress_text((t or "").encode()) for t in batch["text"]],
                                                     dtype=object)})
 
-    packed = texts.mapInPandas(pack, "doc_id long, packed binary")
+    # Both joins below need this filter; stated here, their shuffles of the texts are one and the same.
+    packed = texts.mapInPandas(pack, "doc_id long, packed binary").where("doc_id is not null")
 
     def find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
