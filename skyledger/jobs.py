@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from skyledger.plans import forecast, normalize, questions, quality, trips
+from skyledger.plans import billing, fares, forecast, normalize, questions, quality, rooms, trips
 from skyledger.plans import warehouse as tables
 from skyledger.plans.normalize import Relational
 from skyledger.plans.warehouse import DEFAULT_LOAD_TS, Warehouse, build_warehouse
@@ -33,9 +33,16 @@ def raw(spark: SparkSession, source_dir: str) -> RawFeeds:
     return read_raw(spark, source_dir)
 
 
+def _input_key(spark: SparkSession, source_dir: str) -> tuple:
+    """The session and the feeds' files: with a new file, the layers are built anew."""
+    feeds = raw(spark, source_dir)
+    files = (f for df in (feeds.travellers, feeds.flight_legs, feeds.hotel_stays) for f in df.inputFiles())
+    return spark.sparkContext.applicationId, hash(frozenset(files))
+
+
 def relational(spark: SparkSession, source_dir: str) -> Relational:
-    """The relational layer of ``source_dir``, built once per session."""
-    key = (spark.sparkContext.applicationId, source_dir)
+    """The relational layer of ``source_dir``, built once per session and set of files."""
+    key = _input_key(spark, source_dir)
     if key not in _RELATIONAL:
         rel = normalize.normalize(raw(spark, source_dir))
         built = run_concurrently({
@@ -51,8 +58,8 @@ def relational(spark: SparkSession, source_dir: str) -> Relational:
 
 def warehouse(spark: SparkSession, source_dir: str, load_ts: str = DEFAULT_LOAD_TS,
               calendar_bounds: str = "flights", keep_flightless: bool = False) -> Warehouse:
-    """The warehouse of ``source_dir`` with the given options, built once per session."""
-    key = (spark.sparkContext.applicationId, source_dir, load_ts, calendar_bounds, keep_flightless)
+    """The warehouse of ``source_dir`` with the given options, built once per session and set of files."""
+    key = (*_input_key(spark, source_dir), load_ts, calendar_bounds, keep_flightless)
     if key not in _WAREHOUSE:
         _WAREHOUSE[key] = build_warehouse(relational(spark, source_dir), load_ts,
                                           calendar_bounds, keep_flightless)
@@ -178,6 +185,7 @@ def route_monthly_load(spark, source_dir): return _ask(questions.route_monthly_l
 def repeat_travellers_by_company(spark, source_dir): return _ask(questions.repeat_travellers_by_company, spark, source_dir)
 def overlapping_trips(spark, source_dir): return _ask(trips.overlapping_trips, spark, source_dir)
 def traveller_retention(spark, source_dir): return _ask(trips.traveller_retention, spark, source_dir)
+def missed_fare_savings(spark, source_dir): return _ask(fares.missed_fare_savings, spark, source_dir)
 def arrivals_forecast(spark, source_dir): return _ask(forecast.arrivals_forecast, spark, source_dir)
 
 
@@ -232,6 +240,21 @@ def fare_anomalies(spark, source_dir):
     return quality.fare_anomalies(relational(spark, source_dir).flights)
 
 
+def fare_index(spark, source_dir):
+    return fares.fare_index(relational(spark, source_dir).flights)
+
+
+def nights_without_hotel(spark, source_dir):
+    rel = relational(spark, source_dir)
+    return rooms.nights_without_hotel(rel.flights, rel.hotels_stays)
+
+
+def client_invoices(spark, source_dir):
+    """Write invoice lines, their totals and what can't be billed; returns the lines."""
+    rel, feeds = relational(spark, source_dir), raw(spark, source_dir)
+    return billing.write_invoices(feeds.flight_legs, feeds.hotel_stays, rel.travels, rel.users, _target(spark, "invoices"))
+
+
 def trip_event_timeline(spark, source_dir):
     return quality.trip_event_timeline(relational(spark, source_dir))
 

@@ -12,32 +12,26 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.components import components
+from skyledger.operators.keys import ascending, with_dense_key
 from skyledger.session import materialize
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component): the smallest node of each undirected connected component.
 
-    ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst``. Labels
-    start as the node itself and each round takes the smallest label among a
-    node and its neighbours, until no label changes.
+    ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst``. Nodes are
+    numbered in their order, so the smallest number stands for the smallest node.
+    The number of rounds grows with the logarithm of a component's size, not with
+    its longest path.
     """
-    und = (edges.select("src", "dst")
-           .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-           .where(F.col("src") != F.col("dst")).distinct())
-    und = materialize(und, "cc-edges")
-    labels = materialize(nodes.select("node", F.col("node").alias("label")).distinct(), "cc-labels")
-    while True:
-        offered = und.join(labels, und["src"] == labels["node"]).select(
-            F.col("dst").alias("node"), "label")
-        updated = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        updated = materialize(updated, "cc-labels")
-        old = labels.select("node", F.col("label").alias("__old"))
-        changed = updated.join(old, "node").where(F.col("label") != F.col("__old")).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+    numbered = materialize(with_dense_key(nodes.select("node").distinct(), ascending("node"), "id", "cc-nodes"), "cc-nodes")
+    source = numbered.select(F.col("node").alias("src"), F.col("id").alias("a"))
+    target = numbered.select(F.col("node").alias("dst"), F.col("id").alias("b"))
+    found = components(edges.join(source, "src").join(target, "dst").select("a", "b"))
+    labelled = numbered.join(found.select(F.col("node").alias("id"), "component"), "id", "left")
+    names = numbered.select(F.col("id").alias("first"), F.col("node").alias("component"))
+    return labelled.select("node", F.coalesce("component", "id").alias("first")).join(names, "first").select("node", "component")
 
 
 def shortest_hops(nodes: DataFrame, edges: DataFrame, start) -> DataFrame:

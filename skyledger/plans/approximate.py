@@ -8,10 +8,11 @@ the rows costs a sketch, not a shuffle of its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.plans.warehouse import Warehouse
+from skyledger.session import materialize
 
 # Relative standard deviation of the distinct-count sketch: a 10% bound is
 # about five standard deviations.
@@ -48,6 +49,7 @@ def approx_top_routes(flights: DataFrame, threshold: float = HEAVY_ROUTE_SHARE)
     returned are exact, which is within any error bound.
     """
     per = flights.groupBy("origin", "destination").agg(F.count(F.lit(1)).alias("n"))
-    with_total = per.withColumn("__total", F.sum("n").over(Window.partitionBy(F.lit(0))))
-    return (with_total.where(F.col("n") >= F.lit(threshold) * F.col("__total"))
+    per = materialize(per, "route-counts")
+    total = per.agg(F.sum("n")).first()[0] or 0
+    return (per.where(F.col("n") >= F.lit(threshold * total))
             .select("origin", "destination", F.col("n").cast("double").alias("flights_estimate")))

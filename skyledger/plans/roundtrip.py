@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.session import materialize
+from skyledger.sources.agency import inspect
 from skyledger.sources.csv import read_csv, write_csv
 from skyledger.sources.raw import read_raw
 
@@ -28,7 +29,7 @@ def csv_round_trip(spark: SparkSession, source_dir: str, target_dir: str) -> Dat
         write_csv(keyed, path)
         back_schema = schemas.struct(", ".join(
             f"{f.name} {f.dataType.simpleString().upper()}" for f in declared.fields) + ", __row BIGINT")
-        back = read_csv(spark, path, back_schema)
+        back = read_csv(spark, path, back_schema, multiLine=str(inspect(spark, path, back_schema)).lower())
         a, b = keyed.alias("a"), back.alias("b")
         j = a.join(b, F.col("a.__row") == F.col("b.__row"), "full")
         checks = []

@@ -3,7 +3,7 @@
 import pytest
 
 from skyledger import jobs
-from skyledger.plans import normalize, quality, questions, trips, warehouse
+from skyledger.plans import billing, dashboard, fares, normalize, quality, questions, rooms, trips, warehouse
 from skyledger.testing.compare import assert_same
 
 CASES = {
@@ -25,7 +25,7 @@ CASES = {
     "travels_snap": warehouse.TRAVELS_SNAP_SQL,
     "travels_snap_with_flightless": warehouse.TRAVELS_SNAP_WITH_FLIGHTLESS_SQL,
 }
-for _mod in (questions, quality, trips):
+for _mod in (questions, quality, trips, fares, rooms, billing, dashboard):
     for _name in dir(_mod):
         if _name.endswith("_SQL") and not _name.startswith("_"):
             CASES[_name[:-4].lower()] = getattr(_mod, _name)

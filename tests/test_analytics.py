@@ -3,6 +3,7 @@
 import statistics
 from collections import defaultdict, deque
 
+import numpy as np
 from skyledger import jobs
 
 
@@ -109,7 +110,14 @@ def test_traveller_segments_cover_travellers_with_trips(spark, small_dir):
     seg = jobs.traveller_segments(spark, small_dir).collect()
     snap_users = {r.Users_SK for r in jobs.travels_snap(spark, small_dir).select("Users_SK").collect()}
     assert len(seg) == len(snap_users)
-    assert {r.segment for r in seg} <= set(range(4))
+    assert {r.segment for r in seg} == set(range(4))
+    # Travellers of a segment are alike: it explains a good part of the variance of what it is made from.
+    names = [c for c in seg[0].asDict() if c not in ("user_id", "segment")]
+    values = np.array([[r[c] for c in names] for r in seg], float)
+    values = (values - values.mean(axis=0)) / values.std(axis=0)
+    segment = np.array([r.segment for r in seg])
+    within = sum(((values[segment == k] - values[segment == k].mean(axis=0)) ** 2).sum() for k in range(4))
+    assert within < 0.7 * (values ** 2).sum()
 
 
 def test_standin_slice(spark, small_dir):

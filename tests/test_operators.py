@@ -74,3 +74,12 @@ def test_competition_rank_within_groups(spark):
     got = {r.k: r.rank for r in competition_rank(df, "n", "rank", within=["g"]).collect()}
     expected = {k: 1 + sum(1 for g2, _, m in rows if g2 == g and m > n) for g, k, n in rows}
     assert got == expected
+
+
+def test_components_of_a_long_path_and_single_nodes(spark):
+    from skyledger.operators.graph import connected_components
+    path = [f"n{i:03d}" for i in range(60)]
+    nodes = spark.createDataFrame([(n,) for n in [*path, "alone", "a", "z"]], "node string")
+    edges = spark.createDataFrame([*zip(path[1:], path), ("z", "a"), ("alone", "alone")], "src string, dst string")
+    got = {r.node: r.component for r in connected_components(nodes, edges).collect()}
+    assert got == {**{n: "n000" for n in path}, "alone": "alone", "a": "a", "z": "a"}
