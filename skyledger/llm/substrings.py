@@ -99,9 +99,10 @@ def remove_repeats(docs: DataFrame, window: int = 13, gram: int = 5) -> DataFram
                 yield pd.DataFrame({"route": _route(first, anchor[at], doc[at]), "anchor": _signed(anchor[at]),
                                     "doc_id": doc[at], "shared": ~alone})
 
+    # In the order that compresses best: equal values side by side, then those with many zero bytes.
     asked = Window.partitionBy("route")
     found = (texts.mapInPandas(find_anchors, "route long, anchor long, doc_id long, shared boolean")
-             .select("doc_id", "anchor", "shared", F.min("doc_id").over(asked).alias("low"),
+             .select("anchor", "route", "doc_id", "shared", F.min("doc_id").over(asked).alias("low"),
                      F.max("doc_id").over(asked).alias("high"))
              .where("shared or low < high").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")))
 
@@ -125,7 +126,7 @@ def remove_repeats(docs: DataFrame, window: int = 13, gram: int = 5) -> DataFram
     asked = Window.partitionBy("route", "second")
     repeats = (packed.join(found, "doc_id")
                .mapInPandas(find_windows, "route long, second long, window long, doc_id long, repeated boolean")
-               .select("doc_id", "window", "repeated", F.min("doc_id").over(asked).alias("low"))
+               .select("second", "window", "route", "doc_id", "repeated", F.min("doc_id").over(asked).alias("low"))
                .where("repeated or low < doc_id").groupBy("doc_id").agg(F.collect_list("window").alias("windows")))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
