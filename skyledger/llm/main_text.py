@@ -68,7 +68,7 @@ class Block:
     parts: list[str] = field(default_factory=list)
     tags: int = 0
     linked: int = 0
-    heading: bool = False
+    tag: str = ""
 
     def text(self) -> str:
         return " ".join("".join(self.parts).split())
@@ -93,7 +93,7 @@ class PageReader(HTMLParser):
         top = self.open[-1]
         if self.blocks and not self.blocks[-1].parts:
             self.blocks.pop()
-        self.blocks.append(Block(top.path, top.dropped, top.mark, heading=top.tag in HEADINGS))
+        self.blocks.append(Block(top.path, top.dropped, top.mark, tag=top.tag))
 
     def _drops(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in DROPPED:
@@ -105,7 +105,8 @@ class PageReader(HTMLParser):
             name == "hidden" or (name == "aria-hidden" and value == "true") for name, value in attrs)
 
     def _marked(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        return self.use_marks and tag not in UNMARKED and any(
+        # Headings are often named after their own text, and a marked word in a sentence is a part of it.
+        return self.use_marks and tag in BLOCKS and tag not in UNMARKED and tag not in HEADINGS and any(
             name in ("class", "id", "role") and value and any(w.lower() in MARKS for w in _WORD.findall(value))
             for name, value in attrs)
 
@@ -253,6 +254,8 @@ def _main_text(html: str, sigma: float, use_marks: bool) -> str:
              if number in reader.content}
     if named:  # the outermost article, as one inside it is a part of it
         region = region[:named.get("article") or named["main"]]
+        if "article" in named:
+            return "\n".join(titled_article(reader, blocks, region))
     else:
         region = commonprefix([b.path for (b, _), w in zip(blocks, weight) if w])
         if len(blocks) > 1 and sum(b.path[:len(region)] == region for b, _ in blocks) == 1:
@@ -260,6 +263,19 @@ def _main_text(html: str, sigma: float, use_marks: bool) -> str:
     return "\n".join(t for b, t in blocks if b.path[:len(region)] == region)
 
 
+def titled_article(reader: PageReader, blocks: list[tuple[Block, str]], region: tuple[int, ...]) -> list[str]:
+    """The blocks of an article, with the main heading that stands before it in its main element."""
+    main = next((d for d, n in enumerate(region, 1) if reader.content.get(n) == "main"), 0)
+    inside = [b.path[:len(region)] == region for b, _ in blocks]
+    first = inside.index(True)
+
+    def titles(block: Block) -> bool:
+        own = block.path[main:]
+        return block.tag == "h1" and block.path[:main] == region[:main] and not any(n in reader.content for n in own)
+
+    return [t for i, (b, t) in enumerate(blocks) if inside[i] or main and i < first and titles(b)]
+
+
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
     """Add ``text`` and ``n_chars`` (its code points) to ``page_id`` and ``url``.
 

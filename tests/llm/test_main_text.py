@@ -72,6 +72,18 @@ def test_names_do_not_drop_most_of_the_page():
     assert "\n".join(lines) in main_text(f'{cards}<div class="content has-sidebar">{body}</div>')
 
 
+def test_headings_and_words_of_a_sentence_are_kept_whatever_their_names():
+    lines = [f"{i} Many words of the article, which go on and on, line after line." for i in range(4)]
+    page = (f'<p>{lines[0]}</p><h2 id="search">Search</h2><p>{lines[1]}</p><h2 id="share-of-voters">Share of voters</h2>'
+            f'<p>{lines[2]}</p><p>The <span class="search">keyword</span> in text</p><p>{lines[3]}</p>')
+    text = "\n".join([lines[0], "Search", lines[1], "Share of voters", lines[2], "The keyword in text", lines[3]])
+    assert main_text(f"<article>{page}</article>") == text
+    assert main_text(f"<main><h1>Title</h1><p>Not this.</p><article>{page}</article></main>") == "Title\n" + text
+    assert main_text(f"<h1>Name of the site</h1><article>{page}</article>") == text
+    other = "<article><h1>Another</h1><p>Short.</p></article>"
+    assert main_text(f"<main>{other}<article>{page}</article></main>") == text
+
+
 def test_table_keeps_every_row(spark):
     rows = [(1, "u", PAGE, "x"), (1, "u", PAGE, "x"), (2, None, None, None), (3, "v", "", "")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
