@@ -34,7 +34,9 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents and tokens that fit, or are lost, at every context limit."""
-    return lengths.length_histogram(lengths.token_lengths(_table(spark, source_dir, "documents")))
+    # Written, as the histogram reads the lengths more than once.
+    found = lengths.token_lengths(_table(spark, source_dir, "documents")).select("tokens")
+    return lengths.length_histogram(materialize(found, "token-lengths"))
 
 
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
