@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain, combinations
+from math import ceil, comb
 
 import numpy as np
 import pandas as pd
@@ -41,16 +43,53 @@ def shingles(lines: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix((sums[ends] - sums[starts]) * down[starts]), begins
 
 
-def band_keys(lines: list[str], size: int, bands: int, rows: int) -> np.ndarray:
-    """MinHash signatures of the lines' character shingles, ``rows`` values to a band key."""
+def signatures(lines: list[str], size: int, bands: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """MinHash signatures of the lines' character shingles: ``bands`` keys a line, and a sketch.
+
+    A key stands for ``rows`` MinHash values. The sketch has one bit of each of the
+    first 64 values, so similar lines differ in few bits of it.
+    """
     hashes, begins = shingles(lines, size)
     low, high = hashes.astype(np.uint32), (hashes >> np.uint64(32)).astype(np.uint32)
     factors = np.random.default_rng(7).integers(0, 1 << 31, bands * rows, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
     keys = np.zeros((bands, len(lines)), np.uint64)
+    sketch = np.zeros(len(lines), np.uint64)
     for i, factor in enumerate(factors):
         least = np.minimum.reduceat(low * factor + high, begins)
         keys[i // rows] = mix(keys[i // rows] ^ (least.astype(np.uint64) + np.uint64((i + 1) * BASE % (1 << 64))))
-    return keys.T
+        if i < 64:
+            sketch |= (least * np.uint32(0x9E3779B1) >> np.uint32(31)).astype(np.uint64) << np.uint64(i)
+    return keys.T, sketch
+
+
+def most_differing(values: int, least: float) -> int:
+    """How many of ``values`` sketch bits may differ between lines with a similarity of ``least``.
+
+    Each bit differs with a chance of half the dissimilarity; under one pair in
+    10,000 goes beyond the result.
+    """
+    chance, beyond = (1 - least) / 2, 1.0
+    for k in range(values + 1):
+        beyond -= comb(values, k) * chance ** k * (1 - chance) ** (values - k)
+        if beyond < 1e-4:
+            return k
+    return values
+
+
+def close_sets(sketches: np.ndarray, differing: int) -> list[np.ndarray]:
+    """Places of sketches joined by steps of at most ``differing`` bits, in sets of two or more."""
+    sets, waiting = [], np.arange(len(sketches))
+    while len(waiting) > 1:
+        found, front, waiting = [waiting[:1]], [waiting[0]], waiting[1:]
+        while front and len(waiting):
+            near = np.bitwise_count(sketches[waiting] ^ sketches[front.pop()]) <= differing
+            if near.any():
+                found.append(waiting[near])
+                front += waiting[near].tolist()
+                waiting = waiting[~near]
+        if len(found) > 1:
+            sets.append(np.concatenate(found))
+    return sets
 
 
 def similar_links(lines: list[str], ids: np.ndarray, size: int, least: float) -> list[tuple[int, int]]:
@@ -97,31 +136,77 @@ def _distinct_lines(texts: pd.Series) -> Iterator[tuple[list[str], np.ndarray]]:
         yield list(known), np.array([line_id(x) for x in known], np.int64)
 
 
-def fuzzy_links(docs: DataFrame, least: float, size: int, bands: int, rows: int, list_limit: int) -> DataFrame:
+def _deal(keys: np.ndarray, ids: np.ndarray, sketch: np.ndarray, hot: dict[int, int]) -> pd.DataFrame:
+    """One row per key and line. A hot key's lines are dealt into blocks, of which every two meet under a key."""
+    table = pd.DataFrame({"key": keys.T.ravel(), "line": np.tile(ids, keys.shape[1]),
+                          "sketch": np.tile(sketch.view(np.int64), keys.shape[1])})
+    if not hot:
+        return table
+    is_hot = table["key"].isin(hot.keys())
+    parts = [table[~is_hot]]
+    for key, rows in table[is_hot].groupby("key"):
+        blocks = hot[key]
+        own = rows["line"].to_numpy() % blocks
+        for other in range(blocks):
+            pair = np.minimum(own, other) * blocks + np.maximum(own, other)
+            parts.append(rows.assign(key=mix(np.uint64(key % (1 << 64)) + pair.astype(np.uint64)).view(np.int64)))
+    return pd.concat(parts)
+
+
+def _candidate_sets(differing: int, list_limit: int):
+    """Sets of lines with a common key and close sketches, from rows sorted by key and line."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = np.zeros((3, 0), np.int64)
+        for batch in chain(batches, [None]):
+            table, end = rest, rest.shape[1]
+            if batch is not None:
+                table = np.concatenate((rest, batch[["key", "line", "sketch"]].to_numpy(np.int64).T), axis=1)
+                end = np.searchsorted(table[0], table[0, -1]) if table.shape[1] else 0  # the last key may go on
+            rest = table[:, end:]
+            key, line, sketch = table[:, :end]
+            new = np.ones(end, bool)
+            new[1:] = (key[1:] != key[:-1]) | (line[1:] != line[:-1])
+            key, line, sketch = key[new], line[new], sketch[new].view(np.uint64)
+            begins = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1]))) if len(key) else np.zeros(0, int)
+            sizes = np.diff(np.append(begins, len(key)))
+            two = begins[sizes == 2]
+            two = two[np.bitwise_count(sketch[two] ^ sketch[two + 1]) <= differing]
+            found = list(np.stack((line[two], line[two + 1]), axis=1))
+            for begin, n in zip(begins[sizes > 2].tolist(), sizes[sizes > 2].tolist()):
+                for places in close_sets(sketch[begin:begin + n], differing):
+                    lines = np.sort(line[begin + places])
+                    parts = np.array_split(lines, -(-len(lines) // list_limit))
+                    # Every two blocks of a long set are compared.
+                    found += ([lines] if len(parts) == 1 else
+                              [np.concatenate(pair) for pair in combinations(parts, 2)])
+            yield pd.DataFrame({"lines": pd.Series(found, dtype=object)})
+    return run
+
+
+def fuzzy_links(docs: DataFrame, least: float, size: int, bands: int, rows: int, list_limit: int,
+                sampled: float) -> DataFrame:
     """Links ``a``, ``b`` between the ids of different lines with a similarity of ``least`` or more."""
     spark, texts = docs.sparkSession, docs.select("text")
 
-    def signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for lines, ids in _distinct_lines(batch["text"]):
-                keys = band_keys(lines, size, bands, rows)
-                yield pd.DataFrame({"line": ids, "keys": list(np.ascontiguousarray(keys).view(np.int64))})
-
-    # Written, as signatures cost more than reading them twice; a line's keys together take half the room.
-    found = materialize(texts.mapInPandas(signatures, "line long, keys array<bigint>"), "line-signatures").select(
-        F.explode("keys").alias("key"), "line")
-    shared = found.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high")
-    members = materialize(found.join(shared.select("key"), "key").distinct(), "line-bands")
-    # A long list is dealt into blocks, and every two blocks are compared.
-    counts = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-    blocks = F.ceil(F.col("n") / list_limit).cast("int")
-    dealt = (members.join(counts, "key").withColumn("blocks", blocks)
-             .withColumn("block", F.pmod(F.hash("line"), "blocks"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    def keyed(hot: dict[int, int]):
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for lines, ids in _distinct_lines(batch["text"]):
+                    keys, sketch = signatures(lines, size, bands, rows)
+                    yield _deal(np.ascontiguousarray(keys).view(np.int64), ids, sketch, hot)
+        return run
+
+    # Keys with more lines than an average task are found in a sample; it decides only how rows are dealt.
+    schema = "key long, line long, sketch long"
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sample = materialize(texts.sample(sampled, seed=1).mapInPandas(keyed({}), schema).select("key"), "key-sample")
+    share = max(sample.count() / tasks, 32)
+    counts = sample.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > share)
+    hot = {r["key"]: ceil(r["n"] / share) for r in counts.collect()}  # fewer keys than tasks
     lists = materialize(
-        dealt.groupBy("key", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
-        .agg(F.array_sort(F.collect_list("line")).alias("lines")).where(F.size("lines") > 1)
-        .select("lines").distinct(), "line-lists")
+        texts.mapInPandas(keyed(hot), schema).repartition("key").sortWithinPartitions("key", "line")
+        .mapInPandas(_candidate_sets(most_differing(min(64, bands * rows), least), list_limit), "lines array<bigint>")
+        .distinct(), "line-lists")
 
     # A fixed-size bit table of the wanted lines, so that few others are shuffled with their text.
     bit = F.pmod(F.col("line"), F.lit(1 << FILTER_BITS))
@@ -165,7 +250,7 @@ def fuzzy_links(docs: DataFrame, least: float, size: int, bands: int, rows: int,
 
 
 def line_classes(docs: DataFrame, least: float = 0.8, size: int = 5, bands: int = 12, rows: int = 4,
-                 list_limit: int = 1024) -> DataFrame:
+                 list_limit: int = 8192, sampled: float = 0.01) -> DataFrame:
     """Put every line of every document in a class of equal and nearly equal lines.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Lines are
@@ -178,9 +263,12 @@ def line_classes(docs: DataFrame, least: float = 0.8, size: int = 5, bands: int
     Jaccard similarity of ``least`` or more; classes are what links connect. Short
     shingles let one changed letter pass in a line of about 50 characters.
     Candidates share one of ``bands`` keys of ``rows`` MinHash values each, which
-    finds a pair at 0.8 in over 99.8 of 100 cases, and are then compared exactly.
+    finds a pair at 0.8 in over 99.7 of 100 cases. Those whose sketches of one bit
+    a MinHash value are close too have their texts compared exactly. Keys shared by
+    very many lines are looked for in a share ``sampled`` of the documents, and
+    their lines spread over tasks; the result does not depend on it.
     """
-    links = fuzzy_links(docs, least, size, bands, rows, list_limit)
+    links = fuzzy_links(docs, least, size, bands, rows, list_limit, sampled)
     classes = components(links)
     lines = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
              .where(F.col("content").rlike(r"[^ \t-\r]"))
@@ -201,11 +289,11 @@ def without_repeated_lines(docs: DataFrame, **options) -> DataFrame:
     All documents and columns stay; a document of which no line is left has an
     empty text.
     """
-    gone = (line_classes(docs, **options).where("not kept").groupBy("doc_id")
-            .agg(F.collect_list("line").alias("_gone")))
+    gone = "_" + max(docs.columns, key=len)  # longer than any other name
+    cut = (line_classes(docs, **options).where("not kept").groupBy("doc_id").agg(F.collect_list("line").alias(gone)))
     lines = F.split("text", "\n")
-    left = F.array_sort(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone")))
+    left = F.array_sort(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(gone)))
     text = F.array_join(F.transform(F.array(lines), lambda all_lines: F.array_join(
         F.transform(left, lambda i: F.get(all_lines, i)), "\n")), "")
-    return (docs.join(gone, "doc_id", "left")
-            .withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(text)).select(docs.columns))
+    return (docs.join(cut, "doc_id", "left")
+            .withColumn("text", F.when(F.col(gone).isNull(), F.col("text")).otherwise(text)).select(docs.columns))

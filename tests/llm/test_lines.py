@@ -2,7 +2,8 @@ import random
 
 import numpy as np
 
-from skyledger.llm.lines import line_classes, line_id, shingles, similar_links, without_repeated_lines
+from skyledger.llm.lines import (
+    line_classes, line_id, most_differing, shingles, signatures, similar_links, without_repeated_lines)
 
 from .helpers import closure
 
@@ -39,7 +40,7 @@ def test_one_line_of_each_class_stays(spark):
     texts = {d: "\n".join(rng.choice(lines + ["", "  "]) for _ in range(rng.randint(1, 12))) for d in range(90)}
     texts |= {100: None, 101: "", 102: "\n\n", 103: texts[5], 104: "own line\r\nlast"}
     docs = spark.createDataFrame([(d, t, "x", d) for d, t in texts.items()],
-                                 "doc_id long, text string, kept string, line long").repartition(6)
+                                 "doc_id long, text string, _gone string, line long").repartition(6)
     where = {(d, i): x for d, t in texts.items() for i, x in enumerate((t or "").split("\n")) if x.strip(" \t\r\x0b\x0c")}
     distinct = sorted(set(where.values()))
     low = closure(range(len(distinct)), [(i, j) for i in range(len(distinct)) for j in range(i)
@@ -74,3 +75,34 @@ def test_small_edits_in_short_lines(spark):
 def test_line_id_is_sparks_hash(spark):
     for text in ("", "é" * 40, "abc"):
         assert spark.sql(f"select xxhash64('{text}') h").first().h == line_id(text)
+
+
+def test_sketches_of_similar_lines_are_close():
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choice("abcdefghi") for _ in range(rng.randint(2, 7)))
+    pairs = []
+    while len(pairs) < 2000:
+        a = " ".join(word() for _ in range(rng.randint(8, 40)))
+        at = rng.randrange(len(a))
+        b = a[:at] + " ".join(word() for _ in range(rng.randint(1, 3))) + a[at + 3:]
+        if 0.8 <= jaccard(a, b) < 0.9:
+            pairs.append((a, b))
+    sketches = [signatures([p[i] for p in pairs], 5, 12, 4)[1] for i in (0, 1)]
+    differing = most_differing(48, 0.8)
+    assert (np.bitwise_count(sketches[0] ^ sketches[1]) <= differing).mean() > 0.998
+    assert (np.bitwise_count(sketches[0] ^ np.roll(sketches[1], 1)) <= differing).mean() < 0.05
+
+
+def test_a_line_with_very_many_near_copies(spark):
+    base = "The harbour office opens at nine and closes at five on every working day of the week, number "
+    texts = [f"{base}{i}" for i in range(300)] + [f"{i} " * 20 for i in range(30)] + [base * 200, base * 200 + "x"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    tasks = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")  # so that its keys are dealt into blocks
+    try:
+        got = {r.doc_id: r.class_doc_id for r in line_classes(docs, sampled=1.0).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", tasks)
+    distinct = list(range(len(texts)))
+    want = closure(distinct, [(i, j) for i in distinct for j in range(i) if jaccard(texts[i], texts[j]) >= 0.8])
+    assert got == want
