@@ -99,9 +99,21 @@ def similar_links(lines: list[str], ids: np.ndarray, size: int, least: float) ->
     so a group of near copies gives about one link per line.
     """
     hashes, begins = shingles(lines, size)
-    sets = [np.unique(part) for part in np.split(hashes, begins[1:])]
+    return _links_of_sets(np.split(hashes, begins[1:]), ids, least)
+
+
+def _distinct(values: np.ndarray) -> int:
+    values = np.sort(values)
+    return 1 + np.count_nonzero(values[1:] != values[:-1])
+
+
+def _links_of_sets(parts: list[np.ndarray], ids: np.ndarray, least: float) -> list[tuple[int, int]]:
+    if len(parts) == 2:  # most lists are pairs
+        one, two, either = map(_distinct, (*parts, np.concatenate(parts)))
+        return [(int(ids[0]), int(ids[1]))] if one + two - either >= least * either else []
+    sets = [np.unique(part) for part in parts]
     sizes = np.array([len(s) for s in sets])
-    links, waiting = [], np.arange(len(lines))
+    links, waiting = [], np.arange(len(parts))
     while len(waiting) > 1:
         front, waiting = [waiting[0]], waiting[1:]
         while front and len(waiting):
@@ -116,7 +128,7 @@ def similar_links(lines: list[str], ids: np.ndarray, size: int, least: float) ->
             near = near[common >= least * (sizes[near] + sizes[at] - common)]
             links += [(int(ids[at]), int(ids[x])) for x in near]
             front += near.tolist()
-            waiting = np.setdiff1d(waiting, near, assume_unique=True)
+            waiting = waiting[~np.isin(waiting, near, assume_unique=True)]
     return links
 
 
@@ -227,22 +239,32 @@ def fuzzy_links(docs: DataFrame, least: float, size: int, bands: int, rows: int,
     line_texts = (texts.mapInPandas(wanted_lines, "line long, text string")
                   .groupBy("line").agg(F.first("text").alias("text")))
 
+    def links_of_lists(lists: list[tuple[list[int], list[str]]]) -> pd.DataFrame:
+        """Links inside each list; the shingles of all are hashed together."""
+        links = []
+        if lists:
+            hashes, begins = shingles([x for _, held in lists for x in held], size)
+            parts, at = np.split(hashes, begins[1:]), 0
+            for ids, held in lists:
+                links += _links_of_sets(parts[at:at + len(held)], np.array(ids), least)
+                at += len(held)
+        return pd.DataFrame(links, columns=["a", "b"])
+
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids: list[int] = []
-        lines: list[str] = []
-        current = None
+        lists: list[tuple[list[int], list[str]]] = []
+        current, chars = None, 0
         for batch in batches:
-            links = []
             for group, line, text in zip(batch["list"], batch["line"], batch["text"]):
                 if group != current:
-                    if len(ids) > 1:
-                        links += similar_links(lines, np.array(ids), size, least)
-                    current, ids, lines = group, [], []
-                ids.append(line)
-                lines.append(text)
-            yield pd.DataFrame(links, columns=["a", "b"])
-        if len(ids) > 1:
-            yield pd.DataFrame(similar_links(lines, np.array(ids), size, least), columns=["a", "b"])
+                    if chars >= CHUNK_CHARS:
+                        yield links_of_lists(lists)
+                        lists, chars = [], 0
+                    current = group
+                    lists.append(([], []))
+                lists[-1][0].append(line)
+                lists[-1][1].append(text)
+                chars += len(text)
+        yield links_of_lists(lists)
 
     return (lists.select(F.xxhash64("lines").alias("list"), F.explode("lines").alias("line"))
             .join(line_texts, "line").repartition("list").sortWithinPartitions("list")
