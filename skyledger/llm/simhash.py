@@ -49,12 +49,6 @@ def byte_triples() -> list[tuple[int, int, int]]:
     return out
 
 
-def shared_bytes(x: Column, y: Column) -> Column:
-    """How many of the 8 positional bytes two fingerprints have in common."""
-    return sum((F.shiftrightunsigned(x.bitwiseXOR(y), 8 * i).bitwiseAND(F.lit(255)) == 0).cast("int")
-               for i in range(8))
-
-
 def _posting_key(fp: Column, number: int, triple: tuple[int, int, int]) -> Column:
     parts = [F.shiftleft(F.shiftrightunsigned(fp, 8 * p).bitwiseAND(F.lit(255)), 8 * i)
              for i, p in enumerate(triple)]
