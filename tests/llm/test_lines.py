@@ -1,9 +1,11 @@
 import random
 
 import numpy as np
+import pandas as pd
 
 from skyledger.llm.lines import (
-    line_classes, line_id, most_differing, shingles, signatures, similar_links, without_repeated_lines)
+    _candidate_sets, _deal, line_classes, line_id, links_of_lists, most_differing, shingles, signatures, similar_links,
+    without_repeated_lines)
 
 from .helpers import closure
 
@@ -35,6 +37,26 @@ def test_shingles_and_links_by_brute_force():
     assert len(links) < len(lines)
 
 
+def test_links_of_several_lists_and_very_long_lines():
+    rng = random.Random(8)
+    long = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=150_000)) for _ in range(2)]
+    lists = [([5, 3], ["the same words", "the same words"]), ([1, 2, 9], [long[0], long[1], "x" + long[0]]),
+             ([7, 8], ["the same words", "other text here"])]
+    assert links_of_lists(lists, 5, 0.8) == [(5, 3), (1, 9)]
+    assert links_of_lists([], 5, 0.8) == []
+
+
+def test_lines_with_many_common_keys_are_in_one_set():
+    base = "The harbour office opens at nine and closes at five on every working day of the week, number "
+    lines = [f"{base}{i}" for i in range(20)] + ["Not like any other line of this text."]
+    keys, sketch = signatures(lines, 5, 12, 4)
+    rows = _deal(np.ascontiguousarray(keys).view(np.int64), np.arange(len(lines)), sketch, {}).sort_values("key")
+    parts = [rows[i:i + 7] for i in range(0, len(rows), 7)]  # keys go on from part to part
+    sets = pd.concat(_candidate_sets(most_differing(48, 0.8), 8192)(iter(parts))).drop_duplicates()
+    assert set(sets["line"]) == set(range(20))
+    assert len(sets) < 3 * len(lines)  # twelve keys a line
+
+
 def test_one_line_of_each_class_stays(spark):
     rng, lines = make_lines()
     texts = {d: "\n".join(rng.choice(lines + ["", "  "]) for _ in range(rng.randint(1, 12))) for d in range(90)}
