@@ -2,6 +2,7 @@
 
 import random
 
+from skyledger.operators.changes import same_rows
 from skyledger.operators.keys import ascending, sequence_within, with_dense_key
 from skyledger.operators.ranking import competition_rank
 
@@ -83,3 +84,13 @@ def test_components_of_a_long_path_and_single_nodes(spark):
     edges = spark.createDataFrame([*zip(path[1:], path), ("z", "a"), ("alone", "alone")], "src string, dst string")
     got = {r.node: r.component for r in connected_components(nodes, edges).collect()}
     assert got == {**{n: "n000" for n in path}, "alone": "alone", "a": "a", "z": "a"}
+
+
+def test_same_rows_counts_repeats_and_nulls(spark):
+    table = lambda *rows: spark.createDataFrame(rows, "a int, b string")
+    full = table((1, None), (1, None), (2, "x"))
+    assert same_rows(full, table((2, "x"), (1, None), (1, None)))
+    assert not same_rows(full, table((1, None), (2, "x"), (2, "x")))
+    assert not same_rows(full, table((1, None), (2, "x")))
+    assert not same_rows(table((1, None)), full)
+    assert same_rows(table((1, "a")).limit(0), table((1, "a")).limit(0))
