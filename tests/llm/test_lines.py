@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pandas as pd
 
+from skyledger.llm import lines as lines_module
 from skyledger.llm.lines import (
     _candidate_sets, _deal, line_classes, line_id, links_of_lists, most_differing, shingles, signatures, similar_links,
     without_repeated_lines)
@@ -46,6 +47,26 @@ def test_links_of_several_lists_and_very_long_lines():
     assert links_of_lists([], 5, 0.8) == []
 
 
+def test_many_lists_are_compared_in_as_many_steps_as_the_longest_needs(monkeypatch):
+    _, lines = make_lines()
+    lists = [(range(i, i + 6), lines[i:i + 6]) for i in range(0, len(lines) - 6, 3)]
+    steps, ranges = [], lines_module._ranges
+    monkeypatch.setattr(lines_module, "_ranges", lambda *args: steps.append(1) or ranges(*args))
+    links = links_of_lists(lists, 5, 0.8)
+    assert len(lists) > 30 and len(steps) <= 4 * 6
+    apart = [x for one in lists for x in similar_links(one[1], one[0], 5, 0.8)]
+    assert sorted(links) == sorted(apart)
+
+
+def test_signatures_do_not_depend_on_the_other_lines(monkeypatch):
+    _, lines = make_lines()
+    keys, sketch = signatures(lines, 5, 12, 4)
+    monkeypatch.setattr(lines_module, "BLOCK_HASHES", 100)
+    for got, wanted in zip(signatures(lines, 5, 12, 4), (keys, sketch)):
+        assert (got == wanted).all()
+    assert (signatures(lines[3:4], 5, 12, 4)[0] == keys[3]).all()
+
+
 def test_lines_with_many_common_keys_are_in_one_set():
     base = "The harbour office opens at nine and closes at five on every working day of the week, number "
     lines = [f"{base}{i}" for i in range(20)] + ["Not like any other line of this text."]
