@@ -26,7 +26,7 @@ def csv_round_trip(spark: SparkSession, source_dir: str, target_dir: str) -> Dat
         # Any row id will do to pair the rows again, once it is written.
         keyed = materialize(df.withColumn("__row", F.monotonically_increasing_id()), f"csv-{name}")
         path = f"{target_dir.rstrip('/')}/{name}"
-        write_csv(keyed, path)
+        write_csv(keyed, path, compression="gzip")
         back_schema = schemas.struct(", ".join(
             f"{f.name} {f.dataType.simpleString().upper()}" for f in declared.fields) + ", __row BIGINT")
         back = read_csv(spark, path, back_schema, multiLine=str(inspect(spark, path, back_schema)).lower())

@@ -27,7 +27,9 @@ CSV_OPTIONS = {
 def write_csv(df: DataFrame, path: str, **options: str) -> None:
     """Write ``df`` as ';'-delimited text files with a header line.
 
-    ``options`` override the defaults above, e.g. ``nullValue="NA"``.
+    ``options`` override the defaults above, e.g. ``nullValue="NA"``. With
+    ``compression="gzip"`` the files take a fraction of the disk, but each is then
+    read by one task.
     """
     df.write.mode("errorifexists").options(**{**CSV_OPTIONS, **options}).csv(path)
 

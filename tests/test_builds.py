@@ -76,6 +76,12 @@ def test_csv_round_trip_keeps_every_column(spark, odd_dir):
     assert all(r.same for r in rows), [r for r in rows if not r.same]
 
 
+def test_csv_round_trip_writes_compressed_files(spark, small_dir, tmp_path):
+    assert all(r.same for r in csv_round_trip(spark, small_dir, str(tmp_path)).collect())
+    written = [p.name for p in tmp_path.glob("*/part-*")]
+    assert len(written) >= 3 and all(name.endswith(".csv.gz") for name in written)
+
+
 def test_csv_reader_fails_on_malformed_number(spark, tmp_path):
     from skyledger import schemas
     from skyledger.sources.csv import read_csv
