@@ -127,6 +127,15 @@ def test_incremental_merge_updates_owner_and_calendar(spark, tmp_path):
     assert (by_trip[10].End_Date_key, by_trip[10].Hotels_count) == (20200320, 2)
 
 
+def test_buckets_follow_the_rows_of_the_first_load(spark, monkeypatch):
+    legs = spark.range(1000)
+    assert incremental.bucket_default(legs) == incremental.bucket_default(legs.limit(0)) == 1
+    monkeypatch.setattr(incremental, "BUCKET_LEGS", 300)
+    assert incremental.bucket_default(legs) == 4
+    monkeypatch.setattr(incremental, "BUCKET_LEGS", 1)
+    assert incremental.bucket_default(legs) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_a_batch_of_one_trip_rewrites_one_bucket(spark, tmp_path):
     from hand_fixture import ARRIVED, FLIGHTS
     from skyledger import schemas
