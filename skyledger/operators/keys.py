@@ -9,9 +9,9 @@ table is added to the position. The offset table has one row per partition, so
 broadcasting it is bounded by the shuffle width, not by the data.
 
 Rows that tie on every ordering column get a tie-break taken from their scan
-position. That lets Spark split a block of identical rows (for example a third
-of the table made of copies of one row) over many range partitions instead of
-sending it to one task. Tied rows are interchangeable, so the numbering of the
+position, which changes every 4,096 rows and so adds little to the shuffle. That lets
+Spark split a block of identical rows (for example a third of the table made of
+copies of one row) over many range partitions instead of sending it to one task. Tied rows are interchangeable, so the numbering of the
 output does not depend on it.
 """
 
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from skyledger.session import materialize
 
 _POS_BITS = 33
+_TIE_BITS = 12
 _TIE = "__dk_tie"
 _POS = "__dk_pos"
 _PART = "__dk_part"
@@ -49,7 +50,7 @@ def with_dense_key(df: DataFrame, order: Sequence[Column], key: str,
     to tie, and no tie-break is shuffled with them.
     """
     ordered = (df.orderBy(*order) if unique else
-               df.withColumn(_TIE, F.monotonically_increasing_id()).orderBy(*order, F.col(_TIE).asc()).drop(_TIE))
+               df.withColumn(_TIE, F.shiftright(F.monotonically_increasing_id(), _TIE_BITS)).orderBy(*order, F.col(_TIE).asc()).drop(_TIE))
     staged = materialize(ordered.withColumn(_POS, F.monotonically_increasing_id()), stage_name)
     part = F.shiftright(F.col(_POS), _POS_BITS)
     # One row per range partition: a bounded table, safe to broadcast.
