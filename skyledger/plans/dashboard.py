@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.lookup import lookup
 from skyledger.plans.warehouse import Warehouse, warehouse_sql
+from skyledger.session import COMPRESSION
 
 PARTITIONS = ("service", "year")
 COLUMNS = ("service", "fact_id", "travel_id", "user_id", "company", "name", "gender", "age", "day", "city", "amount",
@@ -14,27 +15,36 @@ COLUMNS = ("service", "fact_id", "travel_id", "user_id", "company", "name", "gen
 
 
 def dashboard_rows(wh: Warehouse) -> DataFrame:
-    """One row per flight and per stay, with its traveller, day and place in plain text."""
-    flights = wh.flights_facts
+    """One row per flight and per stay, with its traveller, day and place in plain text.
+
+    Rows are gathered by year while places, flight types, agencies and hotels are
+    still short keys; their texts are looked up afterwards.
+    """
+    users = wh.users_dim.select("Users_SK", F.col("id").alias("user_id"), "company", F.col("name_").alias("name"), "gender", "age")
+    days = wh.time_dim.select(F.col("Date_key").alias("day_key"), F.col("Full_date").alias("day"))
+
+    def by_year(facts: DataFrame) -> DataFrame:
+        dated = facts.join(users, "Users_SK").join(days, "day_key").drop("Users_SK", "day_key")
+        return dated.withColumn("year", F.year("day")).hint("rebalance", "year")
+
+    flights = by_year(wh.flights_facts.select(
+        F.col("flights_id").alias("fact_id"), "travel_id", "Users_SK", F.col("departure_date").alias("day_key"),
+        F.col("price").alias("amount"), "Destination_SK", "Origin_SK", "Flight_type_SK", "Agency_SK"))
     for key, dim, dim_key, text, name in (
             ("Destination_SK", wh.airports_dim, "Airport_SK", "airport", "city"),
             ("Origin_SK", wh.airports_dim, "Airport_SK", "airport", "origin"),
             ("Flight_type_SK", wh.flight_type_dim, "Flight_type_SK", "flight_type", "flight_type"),
             ("Agency_SK", wh.agency_dim, "Agency_SK", "agency", "agency")):
         flights = lookup(flights, dim, key, dim_key, text, name, null_safe=False)
-    flights = flights.select(
-        F.lit("flight").alias("service"), F.col("flights_id").alias("fact_id"), "travel_id", "Users_SK",
-        F.col("departure_date").alias("day_key"), "city", F.col("price").alias("amount"), "origin", "flight_type", "agency",
-        F.lit(None).cast("string").alias("hotel"), F.lit(None).cast("int").alias("nights"))
     hotels = wh.hotels_dim.select(F.col("Hotels_SK").alias("hotel_SK"), F.col("Place").alias("city"), F.col("name_").alias("hotel"))
+    stays = by_year(wh.stays_facts.select(
+        F.col("stays_id").alias("fact_id"), F.col("travels_id").alias("travel_id"), "Users_SK",
+        F.col("check_in").alias("day_key"), F.col("total").alias("amount"), "hotel_SK",
+        F.col("days_").alias("nights"))).join(hotels, "hotel_SK")
     none = F.lit(None).cast("string")
-    stays = wh.stays_facts.join(hotels, "hotel_SK").select(
-        F.lit("stay").alias("service"), F.col("stays_id").alias("fact_id"), F.col("travels_id").alias("travel_id"), "Users_SK",
-        F.col("check_in").alias("day_key"), "city", F.col("total").alias("amount"), none.alias("origin"),
-        none.alias("flight_type"), none.alias("agency"), "hotel", F.col("days_").alias("nights"))
-    users = wh.users_dim.select("Users_SK", F.col("id").alias("user_id"), "company", F.col("name_").alias("name"), "gender", "age")
-    days = wh.time_dim.select(F.col("Date_key").alias("day_key"), F.col("Full_date").alias("day"))
-    return flights.unionByName(stays).join(users, "Users_SK").join(days, "day_key").select(*COLUMNS)
+    flights = flights.withColumns({"service": F.lit("flight"), "hotel": none, "nights": F.lit(None).cast("int")})
+    stays = stays.withColumns({"service": F.lit("stay"), "origin": none, "flight_type": none, "agency": none})
+    return flights.select(*COLUMNS, "year").unionByName(stays.select(*COLUMNS, "year"))
 
 
 def write_dashboard_extract(wh: Warehouse, path: str) -> DataFrame:
@@ -43,8 +53,8 @@ def write_dashboard_extract(wh: Warehouse, path: str) -> DataFrame:
     Dashboards filter on service and time, so a filter on ``service`` and ``year``
     reads only its own folders. Large years are several files.
     """
-    rows = dashboard_rows(wh).withColumn("year", F.year("day"))
-    rows.hint("rebalance", *PARTITIONS).write.mode("errorifexists").partitionBy(*PARTITIONS).parquet(path)
+    rows = dashboard_rows(wh)
+    rows.write.mode("errorifexists").partitionBy(*PARTITIONS).parquet(path, compression=COMPRESSION)
     return wh.flights_facts.sparkSession.read.schema(rows.schema).parquet(path)
 
 

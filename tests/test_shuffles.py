@@ -1,6 +1,7 @@
 """Large tables are shuffled without texts that a key can stand for."""
 
-from skyledger.plans import warehouse
+from skyledger import jobs
+from skyledger.plans import dashboard, warehouse
 
 
 def test_legs_meet_their_owners_without_texts(spark, monkeypatch):
@@ -19,3 +20,15 @@ def test_legs_meet_their_owners_without_texts(spark, monkeypatch):
     legs = node.children().head().output()
     types = [legs.apply(i).dataType().simpleString() for i in range(legs.size())]
     assert len(types) > 5 and "string" not in types and "date" not in types
+
+
+def test_dashboard_rows_are_gathered_before_their_texts_are_looked_up(spark, small_dir):
+    plan = dashboard.dashboard_rows(jobs.warehouse(spark, small_dir))._jdf.queryExecution().analyzed()
+    found, nodes = [], [plan]
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+        if node.nodeName() == "RebalancePartitions":
+            found.append({node.output().apply(i).name() for i in range(node.output().size())})
+    assert len(found) == 2
+    assert not set.union(*found) & {"city", "origin", "flight_type", "agency", "hotel", "service"}
