@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.plans.warehouse import Warehouse
+from skyledger.session import materialize
 
 TEST_FROM = dt.date(2024, 1, 1)
 # The wider group's averages count as this many rows of a group.
@@ -89,7 +90,8 @@ def traveller_segments(wh: Warehouse, k: int = SEGMENTS) -> DataFrame:
     feats = trips.join(fl, "Users_SK").join(wh.users_dim.select("Users_SK", "id"), "Users_SK")
     cols = ["trips", "flights", "flight_spend", "hotel_spend", "business_share", "premium_share",
             "destinations"]
-    feats = feats.select("id", *[F.col(c).cast("double").alias(c) for c in cols])
+    # Written, as scaling and every step of the clustering read all of it again.
+    feats = materialize(feats.select("id", *[F.col(c).cast("double").alias(c) for c in cols]), "traveller-features")
     vec = VectorAssembler(inputCols=cols, outputCol="raw").transform(feats)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(vec).transform(vec)
     model = KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="segment").fit(scaled)

@@ -1,4 +1,4 @@
-"""Large tables are shuffled without texts that a key can stand for."""
+"""Large tables are shuffled without texts that a key can stand for, and once."""
 
 from skyledger import jobs
 from skyledger.plans import dashboard, warehouse
@@ -32,3 +32,8 @@ def test_dashboard_rows_are_gathered_before_their_texts_are_looked_up(spark, sma
             found.append({node.output().apply(i).name() for i in range(node.output().size())})
     assert len(found) == 2
     assert not set.union(*found) & {"city", "origin", "flight_type", "agency", "hotel", "service"}
+
+
+def test_travellers_are_summed_up_once_for_all_clustering_steps(spark, small_dir):
+    plan = jobs.traveller_segments(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Relation" in plan and "Aggregate" not in plan and "Join" not in plan
