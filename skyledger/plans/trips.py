@@ -26,10 +26,11 @@ def overlapping_trips(wh: Warehouse) -> DataFrame:
             .agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends")))
     so_far = Window.partitionBy("Users_SK").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Written, as both joins read it and a hot owner's days can then be split over tasks.
-    sums = materialize(days.select("Users_SK", "day", F.sum("starts").over(so_far).alias("started"),
+    sums = materialize(days.select("Users_SK", "day", "starts", "ends", F.sum("starts").over(so_far).alias("started"),
                                    (F.sum("ends").over(so_far) - F.col("ends")).alias("ended")), "trip-days")
-    started = sums.select("Users_SK", F.col("day").alias("End_Date_key"), "started")
-    ended = sums.select("Users_SK", F.col("day").alias("Start_Date_key"), "ended")
+    # Each join needs only the days on which a trip ends, or starts.
+    started = sums.where("ends > 0").select("Users_SK", F.col("day").alias("End_Date_key"), "started")
+    ended = sums.where("starts > 0").select("Users_SK", F.col("day").alias("Start_Date_key"), "ended")
     counted = (trips.join(started, ["Users_SK", "End_Date_key"]).join(ended, ["Users_SK", "Start_Date_key"])
                .withColumn("overlaps", F.col("started") - F.col("ended") - 1).where("overlaps > 0"))
     owners = wh.users_dim.select("Users_SK", F.col("id").alias("user_id"))

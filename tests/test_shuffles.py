@@ -1,7 +1,9 @@
-"""Large tables are shuffled without texts that a key can stand for, and once."""
+"""Large tables are shuffled without texts that a key can stand for, without rows not needed, and once."""
+
+import re
 
 from skyledger import jobs
-from skyledger.plans import dashboard, warehouse
+from skyledger.plans import dashboard, trips, warehouse
 
 
 def test_legs_meet_their_owners_without_texts(spark, monkeypatch):
@@ -37,3 +39,8 @@ def test_dashboard_rows_are_gathered_before_their_texts_are_looked_up(spark, sma
 def test_travellers_are_summed_up_once_for_all_clustering_steps(spark, small_dir):
     plan = jobs.traveller_segments(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "Relation" in plan and "Aggregate" not in plan and "Join" not in plan
+
+
+def test_trips_meet_only_the_days_on_which_one_starts_or_ends(spark, small_dir):
+    plan = trips.overlapping_trips(jobs.warehouse(spark, small_dir))._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Filter .*\bstarts#\d+L? > 0", plan) and re.search(r"Filter .*\bends#\d+L? > 0", plan)
