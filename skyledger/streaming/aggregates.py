@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.functions.dates import is_malformed, parse_mdy
 from skyledger.plans.builds import Build
+from skyledger.session import materialize
 from skyledger.sources.store import TableStore
 from skyledger.streaming.common import epoch_tag, landing_stream, run_to_completion
 
@@ -88,7 +89,8 @@ def late_legs_watermark(spark: SparkSession, landing_dir: str, target_dir: str,
         marks = store.read_appended(build, "HIGH_WATER", except_run=tag)
         high = marks.agg(F.max("high_water")).collect()[0][0] if marks is not None else None
         rows = batch.select(parse_mdy("date").alias("departure_date"), "travelCode", "received_at")
-        rows = rows.where(F.col("departure_date").isNotNull())
+        # Written, as three tables are made from it, and each would read the landed files again.
+        rows = materialize(rows.where(F.col("departure_date").isNotNull()), "late-legs-batch")
         if high is None:
             late_cond = F.lit(False)
         else:

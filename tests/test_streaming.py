@@ -154,3 +154,18 @@ def test_only_legs_that_land_long_after_departure_are_late(spark):
     rows = aggregates.late_legs_watermark(spark, landing, tempfile.mkdtemp()).collect()
     assert sorted((r.departure_date, r.legs, r.late_legs) for r in rows) == [
         ((ARRIVED - 60 * DAY).date(), 0, 1), ((ARRIVED + 5 * DAY).date(), 1, 0), ((ARRIVED + 300 * DAY).date(), 1, 0)]
+
+
+def test_late_legs_read_each_landed_batch_once(spark, monkeypatch):
+    """Everything a batch appends is drawn from the written copy of its dated legs."""
+    landing, files, append = tempfile.mkdtemp(), [], aggregates.Build.append
+    land(spark, landing, legs_batches(), schemas.FLIGHT_LEGS)
+
+    def seen(self, layer, name, make):
+        files.append(make().inputFiles())
+        return append(self, layer, name, make)
+
+    monkeypatch.setattr(aggregates.Build, "append", seen)
+    aggregates.late_legs_watermark(spark, landing, tempfile.mkdtemp())
+    assert len(files) == 6 and not any(landing in f for found in files for f in found)
+    assert any(files)
