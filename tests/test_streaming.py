@@ -182,3 +182,16 @@ def test_landed_legs_are_numbered_without_a_sort(spark, monkeypatch):
     monkeypatch.setattr(ingest.Build, "append", seen)
     ingest.ingest_flights(spark, landing, tempfile.mkdtemp())
     assert len(plans) == 6 and not any("Join" in p or "Sort" in p for p in plans)
+
+
+def test_only_legs_that_share_a_hash_are_gathered(spark):
+    """Made-up legs; the third and fourth have the same hash, as it skips nulls, but are not the same."""
+    def leg(start, end, day):
+        return (1, 1, start, end, "economic", 1.0, 1.0, 1.0, "AirA", "1/5/2020", ARRIVED + day * DAY)
+
+    rows = [leg("East", "North", 2), leg("East", "North", 1), leg("West", None, 1), leg(None, "West", 1), leg("South", "East", 3)]
+    legs, seen = (spark.createDataFrame(r, schemas.FLIGHT_LEGS) for r in (rows, [leg("South", "East", 0)]))
+    found = dedupe.first_copies(legs, seen)
+    assert normalise(tuple(r) for r in found.collect()) == normalise(rows[1:4])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan[plan.index("Aggregate"):]
