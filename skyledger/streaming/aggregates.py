@@ -1,9 +1,9 @@
 """Running aggregates over the flight-leg stream.
 
-Counts per destination and per departure day and airline are Spark streaming
-aggregations: their running state lives in the query's checkpoint, so it
-survives restarts, and a late row updates the day it belongs to. Each batch's
-complete result is published as a new version of the output table.
+Counts per destination and per departure day and airline are added, batch by
+batch, to the totals published last, so they survive restarts, and a late row
+updates the day it belongs to. Each batch's complete result is a new version of
+the output table. The totals are few, however many legs land.
 
 The watermark job keeps the latest arrival of earlier batches in the store. Legs
 that departed more than the allowed lateness before it are diverted to a
@@ -25,13 +25,17 @@ from skyledger.session import materialize
 from skyledger.sources.store import TableStore
 from skyledger.streaming.common import epoch_tag, landing_stream, run_to_completion
 
-ZERO = "CAST(0 AS DECIMAL(22,2))"
 
-
-def _publish_each_batch(store: TableStore, build: str, table: str):
+def _add_each_batch(store: TableStore, build: str, table: str, keys: list[str], sums: list[str]):
+    """Add rows in the shape of ``table`` to its latest version, and publish the new totals."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        # A replayed batch is written again: Spark needs every partition of its state to be computed.
-        Build(store, build, run=epoch_tag(epoch_id)).write("answers", table, batch)
+        b = Build(store, build, run=epoch_tag(epoch_id))
+        if table in b.written_in_run():
+            return
+        earlier = store.entries(build, table)
+        rows = batch.unionByName(store.open(earlier[-1])) if earlier else batch
+        b.write("answers", table, rows.groupBy(*keys).agg(*[
+            F.coalesce(F.sum(c), F.lit(0)).cast(batch.schema[c].dataType).alias(c) for c in sums]))
     return handle
 
 
@@ -47,10 +51,11 @@ def destination_counts(spark: SparkSession, landing_dir: str, target_dir: str,
     """Running flights per destination text (null included), malformed dates ignored."""
     store = TableStore(spark, target_dir)
     legs = landing_stream(spark, landing_dir, schemas.FLIGHT_LEGS, files_per_batch)
-    counts = (legs.where(~is_malformed("date")).groupBy(F.col("to").alias("destination"))
-              .agg(F.count(F.lit(1)).alias("flights")))
-    run_to_completion(counts, _publish_each_batch(store, "destination-counts", "destination_counts"),
-                      f"{target_dir.rstrip('/')}/_checkpoints/destinations", "complete")
+    arrivals = legs.where(~is_malformed("date")).select(
+        F.col("to").alias("destination"), F.lit(1).cast("long").alias("flights"))
+    run_to_completion(arrivals, _add_each_batch(store, "destination-counts", "destination_counts",
+                                                ["destination"], ["flights"]),
+                      f"{target_dir.rstrip('/')}/_checkpoints/destinations")
     return _latest(spark, store, "destination-counts", "destination_counts",
                    "destination string, flights bigint")
 
@@ -61,12 +66,12 @@ def daily_airline_revenue(spark: SparkSession, landing_dir: str, target_dir: str
     store = TableStore(spark, target_dir)
     legs = landing_stream(spark, landing_dir, schemas.FLIGHT_LEGS, files_per_batch)
     valid = legs.select(parse_mdy("date").alias("departure_date"), "agency",
-                        F.col("price").cast("decimal(12,2)").alias("price")).where(
+                        F.lit(1).cast("long").alias("legs"),
+                        F.col("price").cast("decimal(12,2)").cast("decimal(22,2)").alias("revenue")).where(
         F.col("departure_date").isNotNull())
-    agg = valid.groupBy("departure_date", "agency").agg(
-        F.count(F.lit(1)).alias("legs"), F.coalesce(F.sum("price"), F.expr(ZERO)).alias("revenue"))
-    run_to_completion(agg, _publish_each_batch(store, "daily-airline", "daily_airline_revenue"),
-                      f"{target_dir.rstrip('/')}/_checkpoints/daily-airline", "complete")
+    run_to_completion(valid, _add_each_batch(store, "daily-airline", "daily_airline_revenue",
+                                             ["departure_date", "agency"], ["legs", "revenue"]),
+                      f"{target_dir.rstrip('/')}/_checkpoints/daily-airline")
     return _latest(spark, store, "daily-airline", "daily_airline_revenue",
                    "departure_date date, agency string, legs bigint, revenue decimal(22,2)")
 

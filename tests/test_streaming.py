@@ -1,6 +1,7 @@
 """Streaming jobs over landing folders that the tests fill file by file."""
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
@@ -171,6 +172,17 @@ def test_late_legs_read_each_landed_batch_once(spark, monkeypatch):
     assert any(files)
 
 
+def test_running_totals_keep_no_state_but_their_table(spark):
+    """State is kept in as many parts as a shuffle has, and each batch opens and writes all of them."""
+    landing, target = tempfile.mkdtemp(), tempfile.mkdtemp()
+    land(spark, landing, legs_batches(), schemas.FLIGHT_LEGS)
+    aggregates.destination_counts(spark, landing, target)
+    aggregates.daily_airline_revenue(spark, landing, target)
+    for name in ("destinations", "daily-airline"):
+        assert "offsets" in os.listdir(f"{target}/_checkpoints/{name}")
+        assert "state" not in os.listdir(f"{target}/_checkpoints/{name}")
+
+
 def test_landed_legs_are_numbered_without_a_sort(spark, monkeypatch):
     landing, plans, append = tempfile.mkdtemp(), [], ingest.Build.append
     land(spark, landing, legs_batches(), schemas.FLIGHT_LEGS)
